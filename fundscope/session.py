@@ -63,9 +63,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a writing job, under the shared checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; writing jobs need a shared folder for their outputs")
+    """A fresh folder for one run of a writing job, under the shared checkpoint folder.
+
+    Without a checkpoint folder the session's warehouse folder, which is
+    shared by design, holds the run.
+    """
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/fundscope/{job}/{uuid.uuid4().hex}"
