@@ -59,17 +59,19 @@ def _manifest_side(manifest: DataFrame) -> DataFrame:
     return side
 
 
-def discover(files: DataFrame, manifest: DataFrame, keep: tuple[str, ...] = ("content",)) -> DataFrame:
+def discover(files: DataFrame, manifest: DataFrame, keep: tuple[str, ...] = ("content",),
+             require: bool = True) -> DataFrame:
     """Export files among the landed files, each with its base name and year.
 
     Files matching no manifest name are left out; a path listed twice counts
-    once; finding no export file at all raises FileNotFoundError.
+    once; finding no export file at all raises FileNotFoundError unless
+    ``require`` is off (a stream's batch may bring only other files).
     """
     named = files.withColumn("file_name", base_name(F.col("path")))
     found = named.join(_manifest_side(manifest), F.lower(F.col("file_name")) == F.col("__name"))
     found = found.select("path", "file_name", F.col("snapshot_year").cast("bigint"), *keep)
     paths = found.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("path").alias("d")).first()
-    if paths["n"] == 0:
+    if paths["n"] == 0 and require:
         raise FileNotFoundError("no export file found among the landed files")
     if paths["n"] != paths["d"]:
         found = found.dropDuplicates(["path"])

@@ -1,0 +1,59 @@
+"""A Parquet table kept as numbered versions, for upserts without a table format.
+
+Each write goes to a new folder ``version=<n>``; a version counts once Spark
+has committed it (its ``_SUCCESS`` marker exists), so a write cut short by a
+stop is ignored by readers and simply written again by the retried step.
+Readers always see one complete version, never a partial or appended one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundscope.schema import PROJECTS_SCHEMA
+
+
+class VersionedTable:
+    """Numbered, committed versions of one table under a root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, schema=PROJECTS_SCHEMA):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def committed(self) -> list[int]:
+        """Version numbers that were written completely, ascending."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("version=") and name[8:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    out.append(int(name[8:]))
+        return sorted(out)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/version={version:09d}"
+
+    def latest(self, before: int | None = None) -> int | None:
+        versions = [v for v in self.committed() if before is None or v < before]
+        return versions[-1] if versions else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """A committed version (the latest by default); an empty table before the first."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write one version, replacing a partial earlier attempt at the same number."""
+        df.write.mode("overwrite").parquet(self.path(version))
