@@ -93,6 +93,17 @@ def union_snapshots(frames: list[DataFrame]) -> DataFrame:
     return order_columns(stacked)
 
 
+def merge_exports(frames: dict[int, DataFrame]) -> tuple[DataFrame, list[BackfillDecision]]:
+    """Raw text frames keyed by export year, prepared, backfilled and stacked oldest first."""
+    prepared, decisions = [], []
+    for year in sorted(frames):
+        df = prepare_export(frames[year], year)
+        decision = decide_backfill(df, year)
+        prepared.append(apply_backfill(df, decision))
+        decisions.append(decision)
+    return union_snapshots(prepared), decisions
+
+
 def load_export(spark: SparkSession, tables_dir: str, snapshot_year: int,
                 table: str | None = None) -> tuple[DataFrame, BackfillDecision]:
     """One export table, prepared and backfilled, with the decision taken."""
