@@ -2,8 +2,8 @@
 
 CSV keeps every value: fields are quoted when needed with ``""`` for a quote,
 white space is neither trimmed on write nor on read, NULL is an empty
-unquoted field while an empty text is ``""``, and timestamps carry all six
-fraction digits.  Every write replaces earlier output (``overwrite``), so a
+field (cleaned text is never empty: empty text is a missing-value token),
+and timestamps carry all six fraction digits.  Every write replaces earlier output (``overwrite``), so a
 re-run after a stop leaves exactly one copy.
 """
 
