@@ -50,7 +50,8 @@ class ModelData:
 def prepare(projects: DataFrame, features: tuple[str, ...] = DEFAULT_FEATURES,
             seed: int = 42, test_percent: int = 25) -> ModelData:
     """Model rows with numeric features, the split and the training-set scaler."""
-    rows = model_input(projects, features)
+    usable = model_input(projects, features).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = usable
     encoder = None
     numeric = [c for c in features if c in rows.columns and c != "main_category"]
     if "main_category" in rows.columns:
@@ -60,6 +61,7 @@ def prepare(projects: DataFrame, features: tuple[str, ...] = DEFAULT_FEATURES,
     rows = train_test_split(rows.select("id", *numeric, "label"), seed, test_percent)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     scaler = fit_scaler(rows.where(~F.col("is_test")), tuple(numeric))
+    usable.unpersist()
     return ModelData(rows, encoder, tuple(numeric), scaler)
 
 
@@ -88,8 +90,8 @@ def fit_logistic_regression(data: ModelData, max_iter: int = 1000, c: float = 1.
     return lr.fit(train)
 
 
-def fit_random_forest(data: ModelData, num_trees: int = 100, max_depth: int = 14,
-                      max_bins: int = 128, seed: int = 42) -> RandomForestClassificationModel:
+def fit_random_forest(data: ModelData, num_trees: int = 100, max_depth: int = 10,
+                      max_bins: int = 64, seed: int = 42) -> RandomForestClassificationModel:
     """Bootstrap forest with Gini impurity, one of three features per split."""
     train = _assemble(data.train, list(data.features))
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,

@@ -209,40 +209,45 @@ def approx_quantiles(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real",
                       *[F.col("s.q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75", "p99"))])
 
 
-def clip_upper(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real", "backers"),
-               q: float = 0.99, key: str = "id") -> DataFrame:
-    """Cap each column at its q-quantile; NULLs stay NULL and no row is dropped.
+def caps_and_bounds(df: DataFrame, columns: tuple[str, ...], q: float = 0.99) -> dict:
+    """The q-quantile cap and the minimum of each column, from one aggregate.
 
-    The caps are two numbers, computed by one aggregate and applied as
-    literals, so the row-level pass is a plain projection.
+    After capping, a column's values lie between its minimum and its cap, so
+    the histogram range needs no second pass.
     """
-    caps = quantile_p99(df, columns, q).first()
-    out = [F.col(key)] if key in df.columns else []
+    aggs = []
     for c in columns:
-        cap = caps[f"{c}_p99"]
         x = F.col(c).cast("double")
-        clipped = x if cap is None else F.when(x > F.lit(cap), F.lit(cap)).otherwise(x)
-        out.append(clipped.alias(f"{c}_clipped"))
-    return df.select(*out)
+        aggs += [F.percentile(x, F.lit(q)).alias(f"{c}__cap"), F.min(x).alias(f"{c}__min")]
+    row = df.agg(*aggs).first()
+    return {c: (row[f"{c}__cap"], row[f"{c}__min"]) for c in columns}
+
 
+def _capped(c: str, cap) -> Column:
+    x = F.col(c).cast("double")
+    return x if cap is None else F.when(x > F.lit(cap), F.lit(cap)).otherwise(x)
 
-def histogram(values: DataFrame, feature: str, value_col: str, bins: int = 50) -> DataFrame:
-    """Equal-width histogram of one column; empty bins kept, the last bin closed.
 
-    The range is widened by 0.5 on both sides when all values are equal.  Bin
-    membership is decided against the same edges that are reported.
+def clip_upper(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real", "backers"),
+               q: float = 0.99, key: str = "id") -> DataFrame:
+    """Cap each column at its q-quantile; NULLs stay NULL and no row is dropped.
+
+    The caps are numbers from one aggregate, applied as literals, so the
+    row-level pass is a plain projection.
     """
-    spark = values.sparkSession
-    x = F.col(value_col)
-    present = values.where(x.isNotNull())
-    bounds = present.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "feature string, bin int, lower double, upper double, count bigint")
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
+    caps = caps_and_bounds(df, columns, q)
+    out = [F.col(key)] if key in df.columns else []
+    return df.select(*out, *[_capped(c, caps[c][0]).alias(f"{c}_clipped") for c in columns])
+
+
+def _edges(lo: float, hi: float, bins: int) -> tuple[float, float, float]:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
+    return lo, hi, (hi - lo) / bins
 
+
+def _bin_of(x: Column, lo: float, hi: float, width: float, bins: int) -> Column:
+    """Bin index of x; membership is checked against the reported edges."""
     def lower(b: Column) -> Column:
         return F.lit(lo) + b.cast("double") * F.lit(width)
 
@@ -251,23 +256,39 @@ def histogram(values: DataFrame, feature: str, value_col: str, bins: int = 50) -
 
     guess = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(bins - 1)).cast("int")
     down = F.when(x < lower(guess), guess - 1).otherwise(guess)
-    final = F.when((down < bins - 1) & (x >= upper(down)), down + 1).otherwise(down)
-    counts = present.select(final.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    b = F.col("bin")
-    return (grid.join(F.broadcast(counts), "bin", "left")
-            .select(F.lit(feature).alias("feature"), b, lower(b).alias("lower"), upper(b).alias("upper"),
-                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
-            .orderBy("bin"))
+    return F.when(x.isNotNull(), F.when((down < bins - 1) & (x >= upper(down)), down + 1).otherwise(down))
 
 
 def clipped_histograms(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real", "backers"),
                        bins: int = 50, q: float = 0.99) -> DataFrame:
-    """Fifty-bin histograms of the capped columns, one row per feature and bin."""
-    clipped = clip_upper(df, columns, q)
-    parts = [histogram(clipped, c, f"{c}_clipped", bins) for c in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Equal-width histograms of the capped columns, one row per feature and bin.
 
+    Empty bins are kept, the last bin is closed, and a constant column gets
+    the range widened by 0.5 on each side.  One aggregate finds caps and
+    ranges; one grouped count over (feature, bin) fills every histogram.
+    """
+    spark = df.sparkSession
+    caps = caps_and_bounds(df, columns, q)
+    features = [(c, *_edges(caps[c][1], caps[c][0], bins)) for c in columns if caps[c][1] is not None]
+    schema = "feature string, bin int, lower double, upper double, count bigint"
+    if not features:
+        return spark.createDataFrame([], schema)
+    pairs = [F.struct(F.lit(i).alias("f"), _bin_of(_capped(c, caps[c][0]), lo, hi, w, bins).alias("b"))
+             for i, (c, lo, hi, w) in enumerate(features)]
+    counts = (df.select(F.explode(F.array(*pairs)).alias("p")).where(F.col("p.b").isNotNull())
+              .groupBy(F.col("p.f").alias("f"), F.col("p.b").alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    names = F.array(*[F.lit(c) for c, *_ in features])
+    los = F.array(*[F.lit(lo) for _, lo, _, _ in features])
+    his = F.array(*[F.lit(hi) for _, _, hi, _ in features])
+    widths = F.array(*[F.lit(w) for *_, w in features])
+    grid = spark.range(bins * len(features)).select(
+        (F.col("id") / bins).cast("int").alias("f"), (F.col("id") % bins).cast("int").alias("bin"))
+    i = F.col("f") + 1
+    b = F.col("bin")
+    lower = F.element_at(los, i) + b.cast("double") * F.element_at(widths, i)
+    upper = F.when(b == bins - 1, F.element_at(his, i)).otherwise(
+        F.element_at(los, i) + (b + 1).cast("double") * F.element_at(widths, i))
+    return (grid.join(F.broadcast(counts), ["f", "bin"], "left")
+            .select(F.element_at(names, i).alias("feature"), b, lower.alias("lower"), upper.alias("upper"),
+                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+            .orderBy("feature", "bin"))

@@ -24,8 +24,7 @@ def upsert_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def clean_export(spark: SparkSession, tables_dir: str, snapshot_year: int) -> DataFrame:
     """One export cleaned on its own (its backfill decided over that export)."""
-    rows, _ = load_export(spark, tables_dir, snapshot_year)
-    return clean(rows)
+    return clean(load_export(spark, tables_dir, snapshot_year))
 
 
 def merge_into(table: VersionedTable, incoming: DataFrame) -> int:

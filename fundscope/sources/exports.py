@@ -6,8 +6,11 @@ the missing-value tokens and tags every row with the export's year.  The
 aligned USD columns are backfilled per export: when an export has no usable
 ``usd_goal_real`` (absent, or NULL in every row) it takes ``goal`` on its
 USD rows, and ``usd_pledged_real`` likewise takes ``usd_pledged``.  That
-decision needs one pass over the export, a single count per column, and is
-the only thing that reaches the Spark driver.
+decision needs one count per aligned column over the whole export; in a
+batch plan it is a scalar subquery over just those columns, evaluated once
+inside the same query, so it costs no separate job and no driver round trip.
+A stream decides it up front from the export table, so the decision never
+depends on which rows have arrived.
 """
 
 from __future__ import annotations
@@ -62,21 +65,38 @@ def decide_backfill(df: DataFrame, snapshot_year: int) -> BackfillDecision:
     return BackfillDecision(snapshot_year, counts["usd_goal_real"] == 0, counts["usd_pledged_real"] == 0)
 
 
-def apply_backfill(df: DataFrame, decision: BackfillDecision) -> DataFrame:
-    """Fill the aligned USD columns from goal / usd_pledged on USD rows when decided."""
+def unused_condition(df: DataFrame, column: str):
+    """True when the column is absent, else a scalar subquery: is it NULL in every row?"""
+    if column not in df.columns:
+        return True
+    return df.agg((F.count(column) == 0).alias("unused")).scalar()
+
+
+def apply_backfill(df: DataFrame, decision: BackfillDecision | None = None) -> DataFrame:
+    """Fill the aligned USD columns from goal / usd_pledged on USD rows when decided.
+
+    Without a decision, the condition is evaluated inside the plan over the
+    whole of ``df`` (which must then be a batch DataFrame).
+    """
+    if decision is None:
+        goal_fill = unused_condition(df, "usd_goal_real")
+        pledged_fill = unused_condition(df, "usd_pledged_real")
+    else:
+        goal_fill, pledged_fill = decision.goal_backfilled, decision.pledged_backfilled
     is_usd = F.upper(F.col("currency")) == SCOPE_CURRENCY if "currency" in df.columns else F.lit(False)
-    out = df
-    if "usd_goal_real" not in out.columns:
-        out = out.withColumn("usd_goal_real", F.lit(None).cast("string"))
-    if "usd_pledged_real" not in out.columns:
-        out = out.withColumn("usd_pledged_real", F.lit(None).cast("string"))
-    if decision.goal_backfilled and "goal" in df.columns:
-        out = out.withColumn("usd_goal_real", F.when(is_usd, F.col("goal")))
-    if decision.pledged_backfilled:
-        source = "usd_pledged" if "usd_pledged" in df.columns else None
-        if source is not None:
-            out = out.withColumn("usd_pledged_real", F.when(is_usd, F.col(source)))
-    return out
+    null_text = F.lit(None).cast("string")
+    goal_real = F.col("usd_goal_real") if "usd_goal_real" in df.columns else null_text
+    pledged_real = F.col("usd_pledged_real") if "usd_pledged_real" in df.columns else null_text
+
+    def filled(condition, source: str | None, current):
+        if source is None or source not in df.columns or condition is False:
+            return current
+        derived = F.when(is_usd, F.col(source))
+        return derived if condition is True else F.when(condition, derived).otherwise(current)
+
+    rest = [c for c in df.columns if c not in ("usd_goal_real", "usd_pledged_real")]
+    return df.select(*rest, filled(goal_fill, "goal", goal_real).alias("usd_goal_real"),
+                     filled(pledged_fill, "usd_pledged", pledged_real).alias("usd_pledged_real"))
 
 
 def order_columns(df: DataFrame, leading: list[str] | None = None) -> DataFrame:
@@ -105,25 +125,21 @@ def merge_exports(frames: dict[int, DataFrame]) -> tuple[DataFrame, list[Backfil
 
 
 def load_export(spark: SparkSession, tables_dir: str, snapshot_year: int,
-                table: str | None = None) -> tuple[DataFrame, BackfillDecision]:
-    """One export table, prepared and backfilled, with the decision taken."""
+                table: str | None = None) -> DataFrame:
+    """One export table, prepared and backfilled (the decision taken inside the plan)."""
     table = table or EXPORT_TABLES[snapshot_year]
     raw = spark.read.parquet(export_path(tables_dir, table))
-    prepared = prepare_export(raw, snapshot_year)
-    decision = decide_backfill(prepared, snapshot_year)
-    return apply_backfill(prepared, decision), decision
+    return apply_backfill(prepare_export(raw, snapshot_year))
 
 
-def load_exports(spark: SparkSession, tables_dir: str,
-                 years: tuple[int, ...] = (2016, 2018)) -> tuple[DataFrame, list[BackfillDecision]]:
+def load_exports(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = (2016, 2018)) -> DataFrame:
     """Both exports stacked by name, tagged with their year, before any cleaning."""
-    loaded = [load_export(spark, tables_dir, y) for y in sorted(years)]
-    return union_snapshots([df for df, _ in loaded]), [d for _, d in loaded]
+    return union_snapshots([load_export(spark, tables_dir, y) for y in sorted(years)])
 
 
 def load_all_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged raw table: every export row as text, aligned USD columns backfilled."""
-    return load_exports(spark, tables_dir)[0]
+    return load_exports(spark, tables_dir)
 
 
 def backfill_flags(df: DataFrame, snapshot_year: int) -> DataFrame:

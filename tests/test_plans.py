@@ -1,4 +1,4 @@
-"""Physical plans: no Python UDFs, no single-partition windows, scans pruned."""
+"""Physical plans: no Python UDFs, no windows over row-level data, scans pruned."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def plan_text(df) -> str:
 def test_no_python_and_no_single_partition_window(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "SinglePartition" not in text
+    assert "Window" not in text
 
 
 def test_one_row_per_id_is_one_shuffle_on_id(spark, sf001):
