@@ -25,10 +25,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_TOKENS_SQL = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in NULL_TOKENS)
+
+
 def null_tokens(c: str | Column) -> Column:
-    """The text itself, or NULL when it is one of the missing-value tokens."""
-    c = _col(c)
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    """The text itself, or NULL when it is one of the missing-value tokens.
+
+    The token set is written as one SQL expression, so building it costs one
+    call into the JVM per column however many tokens there are.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({_TOKENS_SQL}) THEN NULL ELSE {name} END")
+    return F.when(~F.array_contains(F.expr(f"array({_TOKENS_SQL})"), c), c)
 
 
 def to_double(c: str | Column) -> Column:

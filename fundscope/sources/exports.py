@@ -51,7 +51,8 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def prepare_export(df: DataFrame, snapshot_year: int) -> DataFrame:
     """Text rows of one export with normalized names, nulled tokens and the year tag."""
     df = normalize_columns(df)
-    cols = [null_tokens(F.col(c).cast("string")).alias(c) for c in df.columns if c != "snapshot_year"]
+    df = df.select(*[F.col(c) if t == "string" else F.col(c).cast("string").alias(c) for c, t in df.dtypes])
+    cols = [null_tokens(c).alias(c) for c in df.columns if c != "snapshot_year"]
     return df.select(*cols, F.lit(snapshot_year).cast("bigint").alias("snapshot_year"))
 
 

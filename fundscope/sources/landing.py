@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fundscope.functions.csvtext import fields, first_record, records, strip_bom
 from fundscope.functions.parsing import normalize_header, null_tokens
 from fundscope.schema import PROJECT_COLUMNS, SCOPE_CURRENCY
+from fundscope.session import spread
 
 LATIN1 = "ISO-8859-1"
 UTF8 = "UTF-8"
@@ -32,7 +33,7 @@ MANIFEST_BROADCAST_ROWS = 100_000
 
 def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing_files table of a folder: path, modified_at, content."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet"))
 
 
 def landed_folder(spark: SparkSession, folder: str) -> DataFrame:
