@@ -8,14 +8,24 @@ comes from the schema as literal expressions, so no join is needed.
 
 from __future__ import annotations
 
+import datetime
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.operators.quantiles import exact_quantiles
+
 from fundscope.schema import (
     COLUMN_DESCRIPTIONS, DEFAULT_DESCRIPTION, NUMERIC_COLUMNS, TEXT_COLUMNS, TIMESTAMP_COLUMNS,
 )
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+DESCRIBE_NUMERIC_SCHEMA = ("column_name string, count bigint, mean double, std double, min double, "
+                           "p25 double, p50 double, p75 double, max double")
+DESCRIBE_TIMESTAMPS_SCHEMA = ("column_name string, count bigint, mean timestamp_ntz, min timestamp_ntz, "
+                              "p25 timestamp_ntz, p50 timestamp_ntz, p75 timestamp_ntz, max timestamp_ntz")
 
 
 def _lit_map(pairs: dict) -> Column:
@@ -81,36 +91,38 @@ def table_info(df: DataFrame) -> DataFrame:
     ).orderBy(F.try_element_at(positions, F.col("column_name")))
 
 
+def _numeric_projection(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as doubles, kept for the few passes an exact quantile needs."""
+    return df.select(*[F.col(c).cast("double").alias(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each numeric column.
 
     Quartiles are exact with linear interpolation between neighbours (value at
-    position q * (n - 1)); NULLs are ignored and an empty column gives NULLs.
+    position q * (n - 1)), found by ``exact_quantiles`` so they stay exact and
+    bounded in memory at any size; NULLs are ignored and an empty column gives
+    NULLs.  The result is one small row per column.
     """
     columns = [c for c in (columns or NUMERIC_COLUMNS) if c in df.columns]
-    stats = []
+    data = _numeric_projection(df, columns)
+    aggs = []
     for c in columns:
-        x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stats.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.count(x).alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            q.alias("q"),
-            F.max(x).alias("max"),
-        ))
-    row = df.agg(F.array(*stats).alias("s")).select(F.explode("s").alias("s"))
-    return row.select(
-        F.col("s.column_name").alias("column_name"),
-        F.col("s.count").cast("bigint").alias("count"),
-        F.col("s.mean").alias("mean"),
-        F.col("s.std").alias("std"),
-        F.col("s.min").alias("min"),
-        F.col("s.q")[0].alias("p25"), F.col("s.q")[1].alias("p50"), F.col("s.q")[2].alias("p75"),
-        F.col("s.max").alias("max"),
-    )
+        x = F.col(c)
+        aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
+                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    stats = data.agg(*aggs).first()
+    qs = exact_quantiles(data, columns, [0.25, 0.5, 0.75])
+    data.unpersist()
+    rows = [(c, stats[f"{c}__n"], stats[f"{c}__mean"], stats[f"{c}__std"], stats[f"{c}__min"],
+             qs[(c, 0.25)], qs[(c, 0.5)], qs[(c, 0.75)], stats[f"{c}__max"]) for c in columns]
+    return df.sparkSession.createDataFrame(rows, DESCRIBE_NUMERIC_SCHEMA)
+
+
+def _micros_to_ts(v):
+    if v is None:
+        return None
+    return datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=math.floor(v))
 
 
 def describe_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -121,32 +133,23 @@ def describe_timestamps(df: DataFrame, columns: list[str] | None = None) -> Data
     """
     columns = [c for c in (columns or TIMESTAMP_COLUMNS) if c in df.columns]
     micros = df.select(*[
-        F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, `{c}`)").alias(c) for c in columns])
-    stats = []
+        F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, `{c}`)").alias(c) for c in columns]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    aggs = []
     for c in columns:
         x = F.col(c)
         total = F.sum(x.cast("decimal(38,0)"))
         n = F.count(x)
-        stats.append(F.struct(
-            F.lit(c).alias("column_name"),
-            n.alias("count"),
-            F.when(n > 0, ((total - F.pmod(total, n)) / n).cast("bigint")).alias("mean"),
-            F.min(x).alias("min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-            F.max(x).alias("max"),
-        ))
-    row = micros.agg(F.array(*stats).alias("s")).select(F.explode("s").alias("s"))
-
-    def ts(e: str) -> Column:
-        return F.expr(f"timestampadd(MICROSECOND, CAST(floor({e}) AS BIGINT), {EPOCH})")
-
-    return row.select(
-        F.col("s.column_name").alias("column_name"),
-        F.col("s.count").cast("bigint").alias("count"),
-        ts("s.mean").alias("mean"), ts("s.min").alias("min"),
-        ts("s.q[0]").alias("p25"), ts("s.q[1]").alias("p50"), ts("s.q[2]").alias("p75"),
-        ts("s.max").alias("max"),
-    )
+        aggs += [n.alias(f"{c}__n"),
+                 F.when(n > 0, ((total - F.pmod(total, n)) / n).cast("bigint")).alias(f"{c}__mean"),
+                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    stats = micros.agg(*aggs).first()
+    qs = exact_quantiles(micros, columns, [0.25, 0.5, 0.75])
+    micros.unpersist()
+    rows = [(c, stats[f"{c}__n"], _micros_to_ts(stats[f"{c}__mean"]), _micros_to_ts(stats[f"{c}__min"]),
+             _micros_to_ts(qs[(c, 0.25)]), _micros_to_ts(qs[(c, 0.5)]), _micros_to_ts(qs[(c, 0.75)]),
+             _micros_to_ts(stats[f"{c}__max"])) for c in columns]
+    return df.sparkSession.createDataFrame(rows, DESCRIBE_TIMESTAMPS_SCHEMA)
 
 
 def describe_categorical(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -189,8 +192,11 @@ def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None,
 def quantile_p99(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real", "backers"),
                  q: float = 0.99) -> DataFrame:
     """The exact q-quantile (linear interpolation) of each column, one row."""
-    return df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(q)).alias(f"{c}_p99")
-                    for c in columns])
+    data = _numeric_projection(df, list(columns))
+    qs = exact_quantiles(data, list(columns), [q])
+    data.unpersist()
+    schema = ", ".join(f"{c}_p99 double" for c in columns)
+    return df.sparkSession.createDataFrame([tuple(qs[(c, q)] for c in columns)], schema)
 
 
 def approx_quantiles(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real", "backers"),
@@ -210,17 +216,16 @@ def approx_quantiles(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real",
 
 
 def caps_and_bounds(df: DataFrame, columns: tuple[str, ...], q: float = 0.99) -> dict:
-    """The q-quantile cap and the minimum of each column, from one aggregate.
+    """The exact q-quantile cap and the minimum of each column.
 
     After capping, a column's values lie between its minimum and its cap, so
-    the histogram range needs no second pass.
+    the histogram range needs no further pass.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.percentile(x, F.lit(q)).alias(f"{c}__cap"), F.min(x).alias(f"{c}__min")]
-    row = df.agg(*aggs).first()
-    return {c: (row[f"{c}__cap"], row[f"{c}__min"]) for c in columns}
+    data = _numeric_projection(df, list(columns))
+    mins = data.agg(*[F.min(c).alias(c) for c in columns]).first()
+    qs = exact_quantiles(data, list(columns), [q])
+    data.unpersist()
+    return {c: (qs[(c, q)], mins[c]) for c in columns}
 
 
 def _capped(c: str, cap) -> Column:
