@@ -85,3 +85,22 @@ def success_rate_by_category(projects: DataFrame) -> DataFrame:
     return (projects.where(F.col("main_category").isNotNull())
             .groupBy("main_category").agg(success_rate())
             .orderBy(F.asc("success_rate"), F.asc("main_category")))
+
+
+def success_rate_by_launch_year(projects: DataFrame) -> DataFrame:
+    """Campaigns and success rate per launch year (NULL launch is its own group), in year order."""
+    return (projects.groupBy(F.year("launched").cast("int").alias("launch_year"))
+            .agg(F.count(F.lit(1)).alias("n"), success_rate())
+            .orderBy(F.asc_nulls_last("launch_year")))
+
+
+def goal_band_success(projects: DataFrame) -> DataFrame:
+    """Success rate, campaigns and mean backers per order of magnitude of the USD goal.
+
+    Band b holds goals in [10^b, 10^(b+1)); the goal size is the strongest
+    signal available before a campaign starts.
+    """
+    band = F.floor(F.log10(F.col("usd_goal_real"))).cast("int").alias("goal_band")
+    return (projects.where(F.col("usd_goal_real") > 0).groupBy(band)
+            .agg(F.count(F.lit(1)).alias("n"), success_rate(), F.avg("backers").alias("avg_backers"))
+            .orderBy("goal_band"))

@@ -48,3 +48,14 @@ SUCCESS_RATE_BY_CATEGORY_SQL = CLEANING_CTES + f"""
 SELECT main_category, {_RATE} AS success_rate FROM clean WHERE main_category IS NOT NULL
 GROUP BY main_category ORDER BY success_rate ASC
 """
+
+SUCCESS_RATE_BY_LAUNCH_YEAR_SQL = CLEANING_CTES + f"""
+SELECT CAST(year(launched) AS INTEGER) AS launch_year, CAST(count(*) AS BIGINT) AS n, {_RATE} AS success_rate
+FROM clean GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+GOAL_BAND_SUCCESS_SQL = CLEANING_CTES + f"""
+SELECT CAST(floor(log10(usd_goal_real)) AS INTEGER) AS goal_band, CAST(count(*) AS BIGINT) AS n,
+       {_RATE} AS success_rate, avg(backers) AS avg_backers
+FROM clean WHERE usd_goal_real > 0 GROUP BY 1 ORDER BY 1
+"""

@@ -111,3 +111,13 @@ def approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based number of distinct values per text column."""
     return profiling.approx_distinct_counts(clean_exports(spark, tables_dir))
+
+
+def success_rate_by_launch_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns and success rate per launch year."""
+    return reports.success_rate_by_launch_year(clean_exports(spark, tables_dir))
+
+
+def goal_band_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success rate, campaigns and mean backers per order of magnitude of the USD goal."""
+    return reports.goal_band_success(clean_exports(spark, tables_dir))

@@ -35,6 +35,8 @@ CASES = [
     (reports.quantile_p99, profiling_sql.QUANTILE_P99_SQL),
     (reports.clip_upper, profiling_sql.CLIP_UPPER_SQL),
     (reports.clipped_histograms, profiling_sql.CLIPPED_HISTOGRAMS_SQL),
+    (reports.success_rate_by_launch_year, reports_sql.SUCCESS_RATE_BY_LAUNCH_YEAR_SQL),
+    (reports.goal_band_success, reports_sql.GOAL_BAND_SUCCESS_SQL),
     (modeling.model_input, features_sql.MODEL_INPUT_SQL),
     (modeling.label_encoding, features_sql.LABEL_ENCODING_SQL),
     (modeling.train_test_split, features_sql.TRAIN_TEST_SPLIT_SQL),
