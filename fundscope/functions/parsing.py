@@ -17,6 +17,8 @@ from fundscope.schema import NULL_TOKENS
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Date, optionally followed by a time of day: 2015-10-09 or 2015-10-09 11:36:00.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# Date and time only: a column parsed with this single format loses its date-only values.
+DATETIME_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Integer key, optionally written with a trailing ".0" as float exports do.
 ID_PATTERN = r"^-?[0-9]+(\.0)?$"
 
@@ -47,10 +49,14 @@ def to_double(c: str | Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def to_timestamp_ntz(c: str | Column) -> Column:
-    """``yyyy-MM-dd`` with an optional `` HH:mm:ss`` as a zone-less timestamp, else NULL."""
+def to_timestamp_ntz(c: str | Column, pattern: str = TIMESTAMP_PATTERN) -> Column:
+    """``yyyy-MM-dd`` with an optional `` HH:mm:ss`` as a zone-less timestamp, else NULL.
+
+    Each value is judged on its own; ``pattern`` can narrow the accepted shape
+    (``DATETIME_ONLY_PATTERN`` reproduces a reader that fixes one format).
+    """
     c = _col(c)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 
 def to_id(c: str | Column) -> Column:

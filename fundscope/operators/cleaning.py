@@ -13,10 +13,14 @@ of scope keeps its older row.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.functions.parsing import to_double, to_id, to_timestamp_ntz
+from fundscope.functions.parsing import TIMESTAMP_PATTERN, to_double, to_id, to_timestamp_ntz
+from fundscope.operators.notes import cleaning_notes_frame
+from fundscope.operators.reports import snapshot_summary
 from fundscope.schema import (
     DOUBLE_COLUMNS, FINISHED_STATES, PROJECT_COLUMNS, SCOPE_COUNTRY, SCOPE_CURRENCY,
     TIMESTAMP_COLUMNS,
@@ -41,14 +45,14 @@ def exact_duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
-def type_columns(df: DataFrame) -> DataFrame:
+def type_columns(df: DataFrame, timestamp_pattern: str = TIMESTAMP_PATTERN) -> DataFrame:
     """Timestamps, doubles and the bigint id from text; other columns unchanged."""
     cols = []
     for c in df.columns:
         if c == "id":
             cols.append(to_id(c).alias(c))
         elif c in TIMESTAMP_COLUMNS:
-            cols.append(to_timestamp_ntz(c).alias(c))
+            cols.append(to_timestamp_ntz(c, timestamp_pattern).alias(c))
         elif c in DOUBLE_COLUMNS:
             cols.append(to_double(c).alias(c))
         elif c == "snapshot_year":
@@ -81,8 +85,15 @@ def scope_predicate(columns: list[str], country: str = SCOPE_COUNTRY,
 
 
 def scope_filter(df: DataFrame, country: str = SCOPE_COUNTRY, currency: str = SCOPE_CURRENCY,
-                 states: list[str] | None = None) -> DataFrame:
-    """Rows in scope, with state normalized and a missing aligned pledge set to 0."""
+                 states: list[str] | None = None, normalize_state_first: bool = False) -> DataFrame:
+    """Rows in scope, with state normalized and a missing aligned pledge set to 0.
+
+    By default the state is compared as exported, so 'Successful' and
+    ' failed' fall out; ``normalize_state_first`` trims and lower-cases it
+    before the comparison instead.
+    """
+    if normalize_state_first and "state" in df.columns:
+        df = df.withColumn("state", F.lower(F.trim(F.col("state"))))
     out = df.where(scope_predicate(df.columns, country, currency, states))
     if "state" in out.columns:
         out = out.withColumn("state", F.lower(F.trim(F.col("state"))))
@@ -129,6 +140,23 @@ def scoped(raw: DataFrame, **scope) -> DataFrame:
     return scope_filter(typed_raw(raw), **scope)
 
 
+@dataclass
+class CleanResult:
+    """The cleaned table with the audit record and per-year summary of the same run."""
+
+    projects: DataFrame
+    notes: DataFrame
+    summary: DataFrame
+
+
+def clean_with_notes(raw: DataFrame, *, dedupe_across_snapshots: bool = True, **scope) -> CleanResult:
+    """The cleaned table, its cleaning notes and the per-year summary before per-id dedupe."""
+    projects = clean(raw, dedupe_across_snapshots=dedupe_across_snapshots, **scope)
+    summary = snapshot_summary(scoped(raw, **scope))
+    notes = cleaning_notes_frame(exact_duplicate_count(raw), summary, projects)
+    return CleanResult(projects, notes, summary)
+
+
 def clean(raw: DataFrame, *, dedupe_across_snapshots: bool = True, **scope) -> DataFrame:
     """The cleaned campaign table from the merged raw rows.
 
