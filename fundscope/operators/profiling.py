@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundscope.operators.quantiles import exact_quantiles
+from fundscope.operators.quantiles import column_ranges, exact_quantiles
 
 from fundscope.schema import (
     COLUMN_DESCRIPTIONS, DEFAULT_DESCRIPTION, NUMERIC_COLUMNS, TEXT_COLUMNS, TIMESTAMP_COLUMNS,
@@ -111,8 +111,8 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
         x = F.col(c)
         aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
                  F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-    stats = data.agg(*aggs).first()
-    qs = exact_quantiles(data, columns, [0.25, 0.5, 0.75])
+    stats = data.agg(*aggs).first().asDict()
+    qs = exact_quantiles(data, columns, [0.25, 0.5, 0.75], stats=stats)
     data.unpersist()
     rows = [(c, stats[f"{c}__n"], stats[f"{c}__mean"], stats[f"{c}__std"], stats[f"{c}__min"],
              qs[(c, 0.25)], qs[(c, 0.5)], qs[(c, 0.75)], stats[f"{c}__max"]) for c in columns]
@@ -141,10 +141,10 @@ def describe_timestamps(df: DataFrame, columns: list[str] | None = None) -> Data
         total = F.sum(x.cast("decimal(38,0)"))
         n = F.count(x)
         aggs += [n.alias(f"{c}__n"),
-                 F.when(n > 0, ((total - F.pmod(total, n)) / n).cast("bigint")).alias(f"{c}__mean"),
+                 F.when(n > 0, ((total - F.pmod(total, n)) / n).cast("bigint")).cast("double").alias(f"{c}__mean"),
                  F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-    stats = micros.agg(*aggs).first()
-    qs = exact_quantiles(micros, columns, [0.25, 0.5, 0.75])
+    stats = micros.agg(*aggs).first().asDict()
+    qs = exact_quantiles(micros, columns, [0.25, 0.5, 0.75], stats=stats)
     micros.unpersist()
     rows = [(c, stats[f"{c}__n"], _micros_to_ts(stats[f"{c}__mean"]), _micros_to_ts(stats[f"{c}__min"]),
              _micros_to_ts(qs[(c, 0.25)]), _micros_to_ts(qs[(c, 0.5)]), _micros_to_ts(qs[(c, 0.75)]),
@@ -222,10 +222,15 @@ def caps_and_bounds(df: DataFrame, columns: tuple[str, ...], q: float = 0.99) ->
     the histogram range needs no further pass.
     """
     data = _numeric_projection(df, list(columns))
-    mins = data.agg(*[F.min(c).alias(c) for c in columns]).first()
-    qs = exact_quantiles(data, list(columns), [q])
+    caps = _caps_of(data, columns, q)
     data.unpersist()
-    return {c: (qs[(c, q)], mins[c]) for c in columns}
+    return caps
+
+
+def _caps_of(data: DataFrame, columns: tuple[str, ...], q: float) -> dict:
+    stats = column_ranges(data, list(columns))
+    qs = exact_quantiles(data, list(columns), [q], stats=stats)
+    return {c: (qs[(c, q)], stats[f"{c}__min"]) for c in columns}
 
 
 def _capped(c: str, cap) -> Column:
@@ -273,10 +278,12 @@ def clipped_histograms(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real
     ranges; one grouped count over (feature, bin) fills every histogram.
     """
     spark = df.sparkSession
-    caps = caps_and_bounds(df, columns, q)
+    df = _numeric_projection(df, list(columns))
+    caps = _caps_of(df, columns, q)
     features = [(c, *_edges(caps[c][1], caps[c][0], bins)) for c in columns if caps[c][1] is not None]
     schema = "feature string, bin int, lower double, upper double, count bigint"
     if not features:
+        df.unpersist()
         return spark.createDataFrame([], schema)
     pairs = [F.struct(F.lit(i).alias("f"), _bin_of(_capped(c, caps[c][0]), lo, hi, w, bins).alias("b"))
              for i, (c, lo, hi, w) in enumerate(features)]
@@ -293,7 +300,9 @@ def clipped_histograms(df: DataFrame, columns: tuple[str, ...] = ("usd_goal_real
     lower = F.element_at(los, i) + b.cast("double") * F.element_at(widths, i)
     upper = F.when(b == bins - 1, F.element_at(his, i)).otherwise(
         F.element_at(los, i) + (b + 1).cast("double") * F.element_at(widths, i))
-    return (grid.join(F.broadcast(counts), ["f", "bin"], "left")
-            .select(F.element_at(names, i).alias("feature"), b, lower.alias("lower"), upper.alias("upper"),
-                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
-            .orderBy("feature", "bin"))
+    result = (grid.join(F.broadcast(counts), ["f", "bin"], "left")
+              .select(F.element_at(names, i).alias("feature"), b, lower.alias("lower"), upper.alias("upper"),
+                      F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+              .orderBy("feature", "bin")).collect()
+    df.unpersist()
+    return spark.createDataFrame(result, schema)

@@ -46,14 +46,24 @@ def _positions(n: int, q: float) -> tuple[int, int, float]:
     return lo, min(lo + 1, n - 1), pos - lo
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], map_limit: int = 2_000_000,
-                    buckets: int = 4096, band_limit: int = 50_000, max_rounds: int = 16) -> dict:
-    """{(column, q): value} for every column and probability; NULLs ignored, NULL when empty."""
+def column_ranges(df: DataFrame, columns: list[str]) -> dict:
+    """{column__n, column__min, column__max} of every column, from one aggregate."""
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__n"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-    stats = df.agg(*aggs).first()
+    return df.agg(*aggs).first().asDict()
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], map_limit: int = 2_000_000,
+                    buckets: int = 4096, band_limit: int = 50_000, max_rounds: int = 16,
+                    stats: dict | None = None) -> dict:
+    """{(column, q): value} for every column and probability; NULLs ignored, NULL when empty.
+
+    ``stats`` may pass the counts and ranges of ``column_ranges`` when the
+    caller has them already, saving a pass.
+    """
+    stats = stats or column_ranges(df, columns)
     out: dict = {}
     small = [c for c in columns if stats[f"{c}__n"] <= map_limit]
     if small:
