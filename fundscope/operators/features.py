@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +33,15 @@ def model_input(projects: DataFrame, features: tuple[str, ...] = DEFAULT_FEATURE
 
 
 def fit_category_encoder(rows: DataFrame, column: str = "main_category") -> StringIndexerModel:
-    """Codes 0..k-1 for the category values in ascending code-point order."""
-    return StringIndexer(inputCol=column, outputCol=CATEGORY_CODE,
-                         stringOrderType="alphabetAsc", handleInvalid="error").fit(rows)
+    """Codes 0..k-1 for the category values in ascending code-point order.
+
+    The vocabulary (the distinct values, as any indexer collects them) is
+    sorted by code point; Spark's own alphabetical order compares UTF-16
+    units, which differs for characters beyond U+FFFF.
+    """
+    labels = sorted(r[0] for r in rows.select(column).distinct().collect() if r[0] is not None)
+    return StringIndexerModel.from_labels(labels, inputCol=column, outputCol=CATEGORY_CODE,
+                                          handleInvalid="error")
 
 
 def encode_categories(rows: DataFrame, encoder: StringIndexerModel) -> DataFrame:
