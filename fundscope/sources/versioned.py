@@ -3,7 +3,9 @@
 Each write goes to a new folder ``version=<n>``; a version counts once Spark
 has committed it (its ``_SUCCESS`` marker exists), so a write cut short by a
 stop is ignored by readers and simply written again by the retried step.
-Readers always see one complete version, never a partial or appended one.
+Readers always see complete versions, never a partial one.  A table can
+also be kept as a log: each version holds one batch of candidate rows and
+readers resolve them together.
 """
 
 from __future__ import annotations
@@ -54,6 +56,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path(version))
 
+    def read_all(self) -> DataFrame:
+        """Every committed version stacked (for tables kept as a log of candidate rows)."""
+        versions = self.committed()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self.path(v) for v in versions])
+
     def write(self, df: DataFrame, version: int) -> None:
         """Write one version, replacing a partial earlier attempt at the same number."""
         df.write.mode("overwrite").parquet(self.path(version))

@@ -3,12 +3,12 @@
 Landed files arrive as rows of (path, modified_at, content).  Each
 micro-batch keeps the export files among them (matched against the
 manifest), decodes and parses them as the batch ETL does, decides the
-aligned-USD backfill per file, cleans and scopes the rows and upserts them
-by id into the latest committed table version.  The stream checkpoint
-records which landed files were read, so each is processed once; a batch
-re-run after a stop rewrites its own version from the same base, so the
-final table is the same whatever the arrival order and however often the
-job was stopped.
+aligned-USD backfill per file, cleans and scopes the rows and appends their
+per-id winners to a candidate log, one committed version per batch; the
+table is the log resolved per id.  The stream checkpoint records which
+landed files were read, so each is processed once; a batch re-run after a
+stop rewrites its own version, so the final table is the same whatever the
+arrival order and however often the job was stopped.
 """
 
 from __future__ import annotations
@@ -16,23 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators.cleaning import clean
-from fundscope.plans.merge import upsert_latest
 from fundscope.session import output_root
 from fundscope.sources import landing
 from fundscope.sources.versioned import VersionedTable
 from fundscope.streaming.sources import run_available, table_stream
+from fundscope.streaming.upsert import resolved
 
 
-def ingest_batch(table: VersionedTable, manifest: DataFrame):
-    """A foreachBatch function: parse the batch's export files and upsert their rows."""
+def ingest_batch(log: VersionedTable, manifest: DataFrame):
+    """A foreachBatch function: parse the batch's export files and append their winners."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         found = landing.discover(batch, manifest, require=False)
         if found.limit(1).count() == 0:
             return
         rows, _ = landing.parse_exports(found, backfill=True)
-        version = batch_id + 1
-        base = table.latest(before=version)
-        table.write(upsert_latest(table.read(base), clean(rows.drop("path"))), version)
+        log.write(clean(rows.drop("path")), batch_id + 1)
     return ingest
 
 
@@ -42,6 +40,6 @@ def stream_ingest_landing(spark: SparkSession, tables_dir: str, root: str | None
     root = root or output_root(spark, "stream_ingest_landing")
     files = table_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
     manifest = landing.export_manifest(spark, tables_dir)
-    table = VersionedTable(spark, f"{root}/table")
-    run_available(files, ingest_batch(table, manifest), f"{root}/checkpoint")
-    return table.read()
+    log = VersionedTable(spark, f"{root}/candidates")
+    run_available(files, ingest_batch(log, manifest), f"{root}/checkpoint")
+    return resolved(log)

@@ -1,12 +1,12 @@
 """Streaming upsert of export rows into the one-row-per-campaign table.
 
 Rows of both exports arrive as streams in any interleaving.  Each micro-batch
-is typed and scoped, reduced to one candidate per id, and resolved against
-the latest committed table version with the same rule as a full rebuild.
-The result is written as the version numbered after the batch, so a batch
-that is run again after a stop rewrites the same version from the same base:
-nothing is lost or counted twice, and the final table equals the batch
-cleaning of both exports whatever the arrival order.
+is typed and scoped and reduced to one candidate per id, which is appended
+to a log as the version numbered after the batch: writing costs the size of
+the batch, never of the table.  The table is the log resolved with the same
+rule as a full rebuild (the per-id winner over all candidates), which gives
+the same rows whatever the arrival order.  A batch run again after a stop
+rewrites its own version, so nothing is lost or counted twice.
 
 The aligned-USD backfill is decided per export from the whole export table
 before the stream starts, so it never depends on which rows have arrived.
@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators.cleaning import keep_latest_snapshot, project_columns, scope_filter, type_columns
-from fundscope.plans.merge import upsert_latest
 from fundscope.schema import EXPORT_TABLES
 from fundscope.session import output_root
 from fundscope.sources.exports import apply_backfill, decide_backfill, export_path, prepare_export
@@ -36,14 +35,16 @@ def prepared_export_stream(spark: SparkSession, tables_dir: str, year: int,
     return apply_backfill(prepare_export(stream, year), decision)
 
 
-def upsert_batch(table: VersionedTable):
-    """A foreachBatch function merging each micro-batch into the versioned table."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        incoming = project_columns(keep_latest_snapshot(batch))
-        base = table.latest(before=version)
-        table.write(upsert_latest(table.read(base), incoming), version)
-    return merge
+def upsert_batch(log: VersionedTable):
+    """A foreachBatch function appending each micro-batch's per-id winners to the log."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.write(project_columns(keep_latest_snapshot(batch)), batch_id + 1)
+    return append
+
+
+def resolved(log: VersionedTable) -> DataFrame:
+    """The table a candidate log stands for: one winning row per id."""
+    return project_columns(keep_latest_snapshot(log.read_all()))
 
 
 def stream_upsert_exports(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -53,6 +54,6 @@ def stream_upsert_exports(spark: SparkSession, tables_dir: str, root: str | None
     streams = [prepared_export_stream(spark, tables_dir, y, max_files_per_trigger) for y in sorted(EXPORT_TABLES)]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
     scoped = project_columns(scope_filter(type_columns(rows)))
-    table = VersionedTable(spark, f"{root}/table")
-    run_available(scoped, upsert_batch(table), f"{root}/checkpoint")
-    return table.read()
+    log = VersionedTable(spark, f"{root}/candidates")
+    run_available(scoped, upsert_batch(log), f"{root}/checkpoint")
+    return resolved(log)

@@ -42,7 +42,7 @@ def test_upsert_batch_rerun_is_idempotent(spark, sf001, outdir):
     step(rows.where(F.col("snapshot_year") == 2018), 1)
     step(rows.where(F.col("snapshot_year") == 2018), 1)
     assert table.committed() == [1, 2]
-    assert same(table.read(), cleaning.clean_exports(spark, sf001))
+    assert same(upsert.resolved(table), cleaning.clean_exports(spark, sf001))
 
 
 def test_summary_stream_counts_repeats_once(spark, sf001, outdir):
