@@ -80,11 +80,12 @@ def train_test_split(rows: DataFrame, seed: int = 42, test_percent: int = 25,
 
 @dataclass(frozen=True)
 class ScalerStats:
-    """Mean and scale (population std, or 1 when it is 0) per feature."""
+    """Mean and scale (population std, or 1 when it is 0) per feature, and the row count."""
 
     features: tuple[str, ...]
     means: tuple[float, ...]
     stds: tuple[float, ...]
+    rows: int = 0
 
     @property
     def scales(self) -> tuple[float, ...]:
@@ -110,8 +111,10 @@ def scaler_stats_frame(train: DataFrame, features: tuple[str, ...]) -> DataFrame
 
 
 def fit_scaler(train: DataFrame, features: tuple[str, ...]) -> ScalerStats:
-    """Standardization parameters as numbers (model statistics for the Spark driver)."""
-    rows = {r["feature"]: r for r in scaler_stats_frame(train, features).collect()}
-    return ScalerStats(tuple(features),
-                       tuple(rows[c]["mean"] for c in features),
-                       tuple(rows[c]["std"] for c in features))
+    """Standardization parameters as numbers (model statistics for the Spark driver), one aggregate."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for c in features:
+        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std")]
+    row = train.agg(*aggs).first()
+    return ScalerStats(tuple(features), tuple(row[f"{c}__mean"] for c in features),
+                       tuple(row[f"{c}__std"] for c in features), row["__rows"])

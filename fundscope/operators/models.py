@@ -83,7 +83,7 @@ def fit_logistic_regression(data: ModelData, max_iter: int = 1000, c: float = 1.
                             tol: float = 1e-10) -> LogisticRegressionModel:
     """L2 logistic regression with intercept on standardized features."""
     train = standardized(data, data.train)
-    n_train = train.count()
+    n_train = data.scaler.rows
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, tol=tol)
@@ -92,12 +92,18 @@ def fit_logistic_regression(data: ModelData, max_iter: int = 1000, c: float = 1.
 
 def fit_random_forest(data: ModelData, num_trees: int = 100, max_depth: int = 10,
                       max_bins: int = 64, seed: int = 42) -> RandomForestClassificationModel:
-    """Bootstrap forest with Gini impurity, one of three features per split."""
+    """Bootstrap forest with Gini impurity, one of three features per split.
+
+    Node ids are cached with the training rows (and checkpointed to the
+    shared folder every ten levels), so each level reads only its own rows'
+    statistics instead of walking every tree from the root.
+    """
     train = _assemble(data.train, list(data.features))
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                 maxDepth=max_depth, maxBins=max_bins, impurity="gini",
                                 featureSubsetStrategy="onethird", bootstrap=True,
-                                subsamplingRate=1.0, seed=seed)
+                                subsamplingRate=1.0, seed=seed, cacheNodeIds=True,
+                                checkpointInterval=10, maxMemoryInMB=512)
     return rf.fit(train)
 
 
