@@ -137,3 +137,17 @@ def test_per_file_backfill(spark):
     got = {r["id"]: (r["usd_goal_real"], r["usd_pledged_real"]) for r in
            landing.landing_raw(df, manifest(spark)).collect()}
     assert got == {"1": ("10", "4"), "2": (None, None), "3": ("12", None), "4": (None, "5")}
+
+
+def test_folder_of_files_reads_like_the_table(spark, outdir):
+    import os
+    df = made_up(spark)
+    for r in df.collect():
+        path = os.path.join(outdir, "drop", r["path"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(bytes(r["content"]))
+    from_folder = landing.landed_folder(spark, f"{outdir}/drop")
+    got = landing.read_landing_exports(from_folder, manifest(spark)).drop("path")
+    want = landing.read_landing_exports(df, manifest(spark)).drop("path")
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
