@@ -18,19 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from fundscope.operators.cleaning import clean
 from fundscope.session import output_root
 from fundscope.sources import landing
-from fundscope.sources.versioned import VersionedTable
+from fundscope.streaming.log import CandidateLog
 from fundscope.streaming.sources import run_available, table_stream
-from fundscope.streaming.upsert import resolved
 
 
-def ingest_batch(log: VersionedTable, manifest: DataFrame):
+def ingest_batch(log: CandidateLog, manifest: DataFrame):
     """A foreachBatch function: parse the batch's export files and append their winners."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         found = landing.discover(batch, manifest, require=False)
         if found.limit(1).count() == 0:
             return
         rows, _ = landing.parse_exports(found, backfill=True)
-        log.write(clean(rows.drop("path")), batch_id + 1)
+        log.append(clean(rows.drop("path")), batch_id)
     return ingest
 
 
@@ -40,6 +39,7 @@ def stream_ingest_landing(spark: SparkSession, tables_dir: str, root: str | None
     root = root or output_root(spark, "stream_ingest_landing")
     files = table_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
     manifest = landing.export_manifest(spark, tables_dir)
-    log = VersionedTable(spark, f"{root}/candidates")
+    log = CandidateLog(spark, root)
     run_available(files, ingest_batch(log, manifest), f"{root}/checkpoint")
-    return resolved(log)
+    log.compact()
+    return log.resolved()

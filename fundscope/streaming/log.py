@@ -1,0 +1,54 @@
+"""A table kept as a log of per-batch candidate rows, with compaction.
+
+Each micro-batch appends its per-id winners as one committed version, so a
+write costs the batch, not the table.  The table is the log resolved per id
+(latest year, then the cleaning's tie rule), which is order-independent.
+Compaction resolves everything up to a version into one compacted version
+covering it; readers then resolve that version plus only the newer batches.
+Older batch versions stay in place; readers no longer need them.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundscope.operators.cleaning import keep_latest_snapshot, project_columns
+from fundscope.sources.versioned import VersionedTable
+
+
+class CandidateLog:
+    """Per-batch candidate versions plus compacted versions that cover a prefix of them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.candidates = VersionedTable(spark, f"{root}/candidates")
+        self.compacted = VersionedTable(spark, f"{root}/compacted")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch's per-id winners; a re-run of the batch rewrites the same version."""
+        self.candidates.write(project_columns(keep_latest_snapshot(rows)), batch_id + 1)
+
+    def _parts(self, upto: int | None = None) -> list[DataFrame]:
+        base = self.compacted.latest(before=None if upto is None else upto + 1)
+        parts = [self.compacted.read(base)] if base is not None else []
+        for v in self.candidates.committed():
+            if (base is None or v > base) and (upto is None or v <= upto):
+                parts.append(self.candidates.read(v))
+        return parts
+
+    def resolved(self, upto: int | None = None) -> DataFrame:
+        """One winning row per id over the log (up to a batch version if given)."""
+        parts = self._parts(upto)
+        if not parts:
+            return self.candidates.read()
+        return project_columns(keep_latest_snapshot(reduce(DataFrame.unionByName, parts)))
+
+    def compact(self) -> int | None:
+        """Resolve the log up to its latest batch into one compacted version; returns it."""
+        upto = self.candidates.latest()
+        if upto is None or self.compacted.latest() == upto:
+            return upto
+        self.compacted.write(self.resolved(upto), upto)
+        return upto

@@ -6,7 +6,9 @@ to a log as the version numbered after the batch: writing costs the size of
 the batch, never of the table.  The table is the log resolved with the same
 rule as a full rebuild (the per-id winner over all candidates), which gives
 the same rows whatever the arrival order.  A batch run again after a stop
-rewrites its own version, so nothing is lost or counted twice.
+rewrites its own version, so nothing is lost or counted twice.  After the
+available rows are processed the log is compacted, so later reads resolve
+one compacted version plus the newer batches only.
 
 The aligned-USD backfill is decided per export from the whole export table
 before the stream starts, so it never depends on which rows have arrived.
@@ -18,11 +20,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators.cleaning import keep_latest_snapshot, project_columns, scope_filter, type_columns
+from fundscope.operators.cleaning import project_columns, scope_filter, type_columns
 from fundscope.schema import EXPORT_TABLES
 from fundscope.session import output_root
 from fundscope.sources.exports import apply_backfill, decide_backfill, export_path, prepare_export
-from fundscope.sources.versioned import VersionedTable
+from fundscope.streaming.log import CandidateLog
 from fundscope.streaming.sources import run_available, table_stream
 
 
@@ -35,18 +37,13 @@ def prepared_export_stream(spark: SparkSession, tables_dir: str, year: int,
     return apply_backfill(prepare_export(stream, year), decision)
 
 
-def upsert_batch(log: VersionedTable):
+def upsert_batch(log: CandidateLog):
     """A foreachBatch function appending each micro-batch's per-id winners to the log."""
     def append(batch: DataFrame, batch_id: int) -> None:
-        log.write(project_columns(keep_latest_snapshot(batch)), batch_id + 1)
+        log.append(batch, batch_id)
     return append
 
 
-def resolved(log: VersionedTable) -> DataFrame:
-    """The table a candidate log stands for: one winning row per id."""
-    return project_columns(keep_latest_snapshot(log.read_all()))
-
-
 def stream_upsert_exports(spark: SparkSession, tables_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Both exports streamed and upserted by id into the cleaned table; returns the table."""
@@ -54,6 +51,7 @@ def stream_upsert_exports(spark: SparkSession, tables_dir: str, root: str | None
     streams = [prepared_export_stream(spark, tables_dir, y, max_files_per_trigger) for y in sorted(EXPORT_TABLES)]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
     scoped = project_columns(scope_filter(type_columns(rows)))
-    log = VersionedTable(spark, f"{root}/candidates")
+    log = CandidateLog(spark, root)
     run_available(scoped, upsert_batch(log), f"{root}/checkpoint")
-    return resolved(log)
+    log.compact()
+    return log.resolved()

@@ -33,16 +33,20 @@ def test_upsert_stream_equals_batch_and_survives_restart(spark, sf001, outdir):
     assert same(again, want)
 
 
-def test_upsert_batch_rerun_is_idempotent(spark, sf001, outdir):
-    from fundscope.sources.versioned import VersionedTable
-    table = VersionedTable(spark, f"{outdir}/t")
+def test_upsert_batch_rerun_is_idempotent_and_compaction_keeps_rows(spark, sf001, outdir):
+    from fundscope.streaming.log import CandidateLog
+    log = CandidateLog(spark, f"{outdir}/t")
     rows = cleaning.scoped_rows(spark, sf001)
-    step = upsert.upsert_batch(table)
+    want = cleaning.clean_exports(spark, sf001)
+    step = upsert.upsert_batch(log)
     step(rows.where(F.col("snapshot_year") == 2016), 0)
+    assert log.compact() == 1
     step(rows.where(F.col("snapshot_year") == 2018), 1)
     step(rows.where(F.col("snapshot_year") == 2018), 1)
-    assert table.committed() == [1, 2]
-    assert same(upsert.resolved(table), cleaning.clean_exports(spark, sf001))
+    assert log.candidates.committed() == [1, 2]
+    assert same(log.resolved(), want)
+    assert log.compact() == 2 and same(log.resolved(), want)
+    assert len(log._parts()) == 1
 
 
 def test_summary_stream_counts_repeats_once(spark, sf001, outdir):
