@@ -36,7 +36,9 @@ def scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logistic_regression_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted weights on the standardized features and the intercept."""
     data = _data(spark, tables_dir)
-    return models.logistic_regression_coefficients(data, models.fit_logistic_regression(data))
+    out = models.logistic_regression_coefficients(data, models.fit_logistic_regression(data))
+    data.rows.unpersist()
+    return out
 
 
 def logistic_regression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,18 +55,28 @@ def random_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_regression_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy, precision, recall, F1 and ROC-AUC of the logistic regression."""
-    return metrics.binary_metrics(logistic_regression_scores(spark, tables_dir), "logistic_regression")
+    data = _data(spark, tables_dir)
+    scores = models.logistic_regression_scores(data, models.fit_logistic_regression(data))
+    out = metrics.binary_metrics(scores, "logistic_regression")
+    data.rows.unpersist()
+    return out
 
 
 def random_forest_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy, precision, recall, F1 and ROC-AUC of the random forest."""
-    return metrics.binary_metrics(random_forest_scores(spark, tables_dir), "random_forest")
+    data = _data(spark, tables_dir)
+    out = metrics.binary_metrics(models.random_forest_scores(data, models.fit_random_forest(data)),
+                                 "random_forest")
+    data.rows.unpersist()
+    return out
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gini importance of each feature in the random forest, largest first."""
     data = _data(spark, tables_dir)
-    return models.feature_importance(data, models.fit_random_forest(data))
+    out = models.feature_importance(data, models.fit_random_forest(data))
+    data.rows.unpersist()
+    return out
 
 
 def fixed_score(rows: DataFrame, half_point: float = 25.0) -> DataFrame:
@@ -85,5 +97,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = _data(spark, tables_dir)
     lr = models.fit_logistic_regression(data)
     rf = models.fit_random_forest(data)
-    return metrics.binary_metrics(models.logistic_regression_scores(data, lr), "logistic_regression") \
+    out = metrics.binary_metrics(models.logistic_regression_scores(data, lr), "logistic_regression") \
         .unionByName(metrics.binary_metrics(models.random_forest_scores(data, rf), "random_forest"))
+    data.rows.unpersist()
+    return out

@@ -1,6 +1,6 @@
 """The exploratory analysis as one job: profile, distributions, success rates, models.
 
-The result is one long table (section, item, metric, value) holding what
+The result is one small long table (section, item, metric, value) holding what
 the analysis looks at: table shape, missing values, the 99th percentiles,
 both clipped histograms, outcome counts, success rate per category, the
 hold-out metrics of both classifiers and the forest's feature importances.
@@ -47,4 +47,7 @@ def eda_notebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    rows = out.collect()
+    data.rows.unpersist()
+    projects.unpersist()
+    return spark.createDataFrame(rows, "section string, item string, metric string, value double")
