@@ -104,3 +104,29 @@ def goal_band_success(projects: DataFrame) -> DataFrame:
     return (projects.where(F.col("usd_goal_real") > 0).groupBy(band)
             .agg(F.count(F.lit(1)).alias("n"), success_rate(), F.avg("backers").alias("avg_backers"))
             .orderBy("goal_band"))
+
+
+def outcome_transitions(typed_rows: DataFrame, older: int = 2016, newer: int = 2018) -> DataFrame:
+    """For ids in both exports: (state in the older export, state in the newer one, campaigns).
+
+    States are taken as exported (before scope filters), so 'live' to
+    'successful' shows up.  An id repeated within an export contributes the
+    row the cleaning's tie rule prefers.  Two grouped aggregates, no join: the
+    first picks one row per (id, year), the second pairs the years per id
+    with conditional aggregates.
+    """
+    rest = [c for c in typed_rows.columns if c not in ("id", "snapshot_year")]
+    per_year = (typed_rows.where(F.col("id").isNotNull() & F.col("snapshot_year").isin(older, newer))
+                .groupBy("id", "snapshot_year")
+                .agg(F.min(F.struct(*[F.col(c) for c in rest]))["state"].alias("state")))
+
+    def state_in(year: int):
+        return F.first(F.when(F.col("snapshot_year") == year, F.struct(F.col("state").alias("s"))),
+                       ignorenulls=True)["s"]
+
+    pairs = per_year.groupBy("id").agg(
+        F.count(F.lit(1)).alias("years"),
+        state_in(older).alias(f"state_{older}"), state_in(newer).alias(f"state_{newer}"))
+    return (pairs.where(F.col("years") == 2)
+            .groupBy(f"state_{older}", f"state_{newer}").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), F.asc_nulls_last(f"state_{older}"), F.asc_nulls_last(f"state_{newer}")))

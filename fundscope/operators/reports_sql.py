@@ -59,3 +59,20 @@ SELECT CAST(floor(log10(usd_goal_real)) AS INTEGER) AS goal_band, CAST(count(*)
        {_RATE} AS success_rate, avg(backers) AS avg_backers
 FROM clean WHERE usd_goal_real > 0 GROUP BY 1 ORDER BY 1
 """
+
+_TIE = ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    "name", "category", "main_category", "currency", "deadline", "goal", "launched", "pledged", "state",
+    "backers", "country", "usd_pledged", "usd_goal_real", "usd_pledged_real"))
+
+OUTCOME_TRANSITIONS_SQL = CLEANING_CTES + f"""
+, per_year AS (
+  SELECT id, snapshot_year, state FROM (
+    SELECT id, snapshot_year, state,
+           row_number() OVER (PARTITION BY id, snapshot_year ORDER BY {_TIE}) AS rn
+    FROM typed_raw WHERE id IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT o.state AS state_2016, n.state AS state_2018, CAST(count(*) AS BIGINT) AS n
+FROM per_year o JOIN per_year n ON o.id = n.id AND o.snapshot_year = 2016 AND n.snapshot_year = 2018
+GROUP BY 1, 2 ORDER BY n DESC
+"""

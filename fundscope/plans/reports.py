@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import profiling, reports
-from fundscope.plans.cleaning import clean_exports
+from fundscope.plans.cleaning import clean_exports, typed_raw_exports
 
 
 def count_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +121,8 @@ def success_rate_by_launch_year(spark: SparkSession, tables_dir: str) -> DataFra
 def goal_band_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Success rate, campaigns and mean backers per order of magnitude of the USD goal."""
     return reports.goal_band_success(clean_exports(spark, tables_dir))
+
+
+def outcome_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How campaigns present in both exports changed outcome between them."""
+    return reports.outcome_transitions(typed_raw_exports(spark, tables_dir))

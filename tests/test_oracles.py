@@ -37,6 +37,7 @@ CASES = [
     (reports.clipped_histograms, profiling_sql.CLIPPED_HISTOGRAMS_SQL),
     (reports.success_rate_by_launch_year, reports_sql.SUCCESS_RATE_BY_LAUNCH_YEAR_SQL),
     (reports.goal_band_success, reports_sql.GOAL_BAND_SUCCESS_SQL),
+    (reports.outcome_transitions, reports_sql.OUTCOME_TRANSITIONS_SQL),
     (modeling.model_input, features_sql.MODEL_INPUT_SQL),
     (modeling.label_encoding, features_sql.LABEL_ENCODING_SQL),
     (modeling.train_test_split, features_sql.TRAIN_TEST_SPLIT_SQL),
