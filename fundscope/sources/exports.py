@@ -8,7 +8,7 @@ aligned USD columns are backfilled per export: when an export has no usable
 USD rows, and ``usd_pledged_real`` likewise takes ``usd_pledged``.  That
 decision needs one count per aligned column over the whole export; in a
 batch plan it is a scalar subquery over just those columns, evaluated once
-inside the same query, so it costs no separate job and no driver round trip.
+inside the same query, so it costs no separate job and no round trip to the Spark driver.
 A stream decides it up front from the export table, so the decision never
 depends on which rows have arrived.
 """
