@@ -57,9 +57,19 @@ def table_location(spark: SparkSession, database: str, table: str) -> str:
 
 def publish_projects(spark: SparkSession, projects: DataFrame, database: str = DATABASE,
                      table: str = "projects", location: str | None = None) -> str:
-    """Store the cleaned rows as a catalog table, replacing any earlier version."""
+    """Store the cleaned rows as a catalog table, replacing any earlier version.
+
+    The table is partitioned by export year, so SQL filters on
+    ``snapshot_year`` read only the matching folders.
+    """
     return sinks.publish_table(projects, table=table, database=database,
-                               path=location or table_location(spark, database, table))
+                               path=location or table_location(spark, database, table),
+                               partition_by=["snapshot_year"])
+
+
+def read_published(spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
+    """A published table through SQL, in the given column order (partition columns come last)."""
+    return spark.sql(f"SELECT {', '.join('`' + c + '`' for c in columns)} FROM {name}")
 
 
 def run_sql(spark: SparkSession, text: str, args: dict | None = None, table: str | None = None) -> DataFrame:
@@ -71,8 +81,9 @@ def run_sql(spark: SparkSession, text: str, args: dict | None = None, table: str
 
 def publish_projects_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the cleaned table as ``campaigns.projects`` and read it back through SQL."""
-    name = publish_projects(spark, clean_exports(spark, tables_dir))
-    return spark.sql(f"SELECT * FROM {name}")
+    projects = clean_exports(spark, tables_dir)
+    name = publish_projects(spark, projects)
+    return read_published(spark, name, sinks.sanitize_identifiers(projects).columns)
 
 
 def cloud_publish_top_categories(spark: SparkSession, tables_dir: str, database: str = WAREHOUSE_DATABASE,

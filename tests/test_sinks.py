@@ -72,3 +72,12 @@ def test_run_etl_outputs_and_rerun(spark, sf001, outdir):
     doc = json.loads(open(f"{outdir}/data_dictionary/{dictionary[0]}").read())
     assert set(doc) == {"source", "raw_files_used", "cleaning_notes", "columns"}
     assert len(doc["columns"]) == 16
+
+
+def test_published_table_prunes_export_years(spark, sf001):
+    df = publish.publish_projects_table(spark, sf001)
+    from fundscope.schema import PROJECT_COLUMNS
+    assert df.columns == PROJECT_COLUMNS
+    plan = spark.sql("SELECT count(*) FROM campaigns.projects WHERE snapshot_year = 2016") \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_year" in plan
