@@ -18,7 +18,11 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, warehouse_dir: str | None = None,
                   app_name: str = "fundscope") -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC as session time zone."""
+    """A session with adaptive execution on, the UI off and UTC as session time zone.
+
+    Streaming state lives in RocksDB (on local disk, off the JVM heap), so
+    deduplication state can grow past executor memory.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -29,6 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
