@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: cleaning, reports, profiles, quantiles, features, models, metrics."""

@@ -1,0 +1 @@
+"""Jobs taking (spark, tables_dir): cleaning, reports, modeling, ETL, publishing, merge, notebook."""
