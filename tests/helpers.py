@@ -37,7 +37,10 @@ def duck_over(tables_dir: str):
 
 
 def export_row(**values) -> dict:
-    """A text row of an export with sensible in-scope defaults, overridden by ``values``."""
+    """A text row of an export with sensible in-scope defaults, overridden by ``values``.
+
+    The campaign values are made up for the tests.
+    """
     row = {
         "id": "1", "name": "Lamp", "category": "Design", "main_category": "Design",
         "currency": "USD", "deadline": "2015-10-09 11:36:00", "goal": "1000",

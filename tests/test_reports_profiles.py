@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundscope.operators import profiling, reports
 from fundscope.schema import PROJECTS_SCHEMA
 
+# A made-up cleaned campaign; tests override single fields.
 BASE = dict(id=1, name="a", category="c", main_category="Art", currency="USD",
             deadline=datetime.datetime(2016, 1, 1), goal=10.0, launched=datetime.datetime(2015, 12, 1),
             pledged=5.0, state="failed", backers=1.0, country="US", usd_pledged=5.0, snapshot_year=2018,
