@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.llm.bpe import encode_and_decode
 from fundscope.llm.exact_dedup import exact_duplicates
 from fundscope.llm.line_dedup import remove_repeated_lines
 from fundscope.llm.near_dedup import near_duplicates
+from fundscope.llm.packing import pack_documents
 from fundscope.llm.sharding import shard_records
 from fundscope.llm.tables import read_table
 from fundscope.session import output_root
@@ -15,6 +19,11 @@ from fundscope.session import output_root
 SHARDS = 40
 
 
+def byte_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The byte-level tokenizer's file in the given folder, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near-duplicates, by shared four-word shingles."""
     return (near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
@@ -40,3 +49,16 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """All documents, freed of three-line passages that occur earlier in the corpus."""
     return (remove_repeated_lines(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "text", "n_lines", "n_removed_lines"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents, packed into training sequences of at most 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), byte_tokenizer(tokenizer_dir), 2048)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of each document's tokens, and the digest of the text decoded from them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return (encode_and_decode(docs, byte_tokenizer(tokenizer_dir))
+            .select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")))
