@@ -156,6 +156,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = classes.select("id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = stored(banded.join(buckets, "bucket"), "near_dedup")
+    # Only texts with a candidate travel further, so the full texts are shuffled once.
+    texts = stored(texts.join(shared.select("id").distinct(), "id", "left_semi"), "near_dedup")
     sizes = classes.select("id", "n_shingles")
     pairs = (shared.where("id != hub").select("id", "hub").distinct()
              .join(sizes, "id").join(sizes.select(F.col("id").alias("hub"), F.col("n_shingles").alias("n_hub")), "hub")

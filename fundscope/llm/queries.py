@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from fundscope.llm.bpe import encode_and_decode
 from fundscope.llm.exact_dedup import exact_duplicates
+from fundscope.llm.language import identify_languages, learn_languages
 from fundscope.llm.line_dedup import remove_repeated_lines
 from fundscope.llm.near_dedup import near_duplicates
 from fundscope.llm.packing import pack_documents
+from fundscope.llm.personal_data import KINDS, described, find_personal_data
+from fundscope.llm.quality import judge_quality
 from fundscope.llm.sharding import shard_records
 from fundscope.llm.tables import read_table
 from fundscope.session import output_root
@@ -62,3 +65,27 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return (encode_and_decode(docs, byte_tokenizer(tokenizer_dir))
             .select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, predicted from its text by a model that saw two thirds of the labels."""
+    docs = (read_table(spark, tables_dir, "documents")
+            .withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1))
+    field = learn_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), field).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality counts and verdict."""
+    return judge_quality(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's personal data: counts by kind, a digest of the strict spans, and all spans."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)],
+                        F.sha2(described(F.col("base_spans")), 256).alias("base_sha256"),
+                        described(F.col("personal_spans")).alias("spans"))

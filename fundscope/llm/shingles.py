@@ -63,8 +63,8 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of the rows, in order, and the word offsets of the rows."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of every word of the rows, in order."""
     inside = ~_SPACES[data]
     before = np.empty_like(inside)
     before[:1] = False
@@ -81,14 +81,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
     words = mix((sums[ends] - sums[starts]) * down[starts])
-    return words, np.searchsorted(starts, offsets)
+    return words, starts, ends
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Per text, its sorted distinct shingle hashes."""
     weights = [np.uint64(x | 1) for x in _RNG_WEIGHTS[:width]]
     for _, data, offsets in text_slices(texts):
-        words, bounds = word_hashes(data, offsets)
+        words, starts, _ = word_hashes(data, offsets)
+        bounds = np.searchsorted(starts, offsets)
         runs = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
         for k, weight in enumerate(weights):
             runs += words[k:k + len(runs)] * weight
