@@ -195,8 +195,8 @@ def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts: defaultdict[str, Counter] = defaultdict(Counter)
 
     def flush() -> pa.RecordBatch:
-        rows = [(lang, w, n) for lang, own in counts.items() for w, n in own.items() if n * 4 * LEXICON_WORDS >= own.total()]
         sums = [(lang, None, own.total()) for lang, own in counts.items()]
+        rows = [(lang, w, n) for lang, _, total in sums for w, n in counts[lang].items() if n * 4 * LEXICON_WORDS >= total]
         counts.clear()
         columns = list(zip(*(rows + sums), strict=True)) or [[], [], []]
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64())], ["lang", "word", "n"])
