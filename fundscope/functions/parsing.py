@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from fundscope.schema import NULL_TOKENS
 
 # Optionally signed decimal, with an optional exponent: 12, -3.5, .5, 1e3, 2.E-4.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Date, optionally followed by a time of day: 2015-10-09 or 2015-10-09 11:36:00.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Date and time only: a column parsed with this single format loses its date-only values.
-DATETIME_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Integer key, optionally written with a trailing ".0" as float exports do.
-ID_PATTERN = r"^-?[0-9]+(\.0)?$"
+ID_PATTERN = r"^-?[0-9]+(\.0)?\z"
 
 
 def _col(c: str | Column) -> Column:

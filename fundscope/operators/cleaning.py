@@ -81,7 +81,7 @@ def scope_predicate(columns: list[str], country: str = SCOPE_COUNTRY,
         cond = cond & (F.upper(F.col("currency")) == currency)
     if "usd_goal_real" in columns:
         cond = cond & (F.col("usd_goal_real") > 0)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def scope_filter(df: DataFrame, country: str = SCOPE_COUNTRY, currency: str = SCOPE_CURRENCY,

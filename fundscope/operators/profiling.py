@@ -8,15 +8,14 @@ comes from the schema as literal expressions, so no join is needed.
 
 from __future__ import annotations
 
-import datetime
 import math
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundscope.operators.quantiles import column_ranges, exact_quantiles
-
 from fundscope.schema import (
     COLUMN_DESCRIPTIONS, DEFAULT_DESCRIPTION, NUMERIC_COLUMNS, TEXT_COLUMNS, TIMESTAMP_COLUMNS,
 )
@@ -119,12 +118,6 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.sparkSession.createDataFrame(rows, DESCRIBE_NUMERIC_SCHEMA)
 
 
-def _micros_to_ts(v):
-    if v is None:
-        return None
-    return datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=math.floor(v))
-
-
 def describe_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, min, exact quartiles and max of each time column, on epoch microseconds.
 
@@ -146,10 +139,14 @@ def describe_timestamps(df: DataFrame, columns: list[str] | None = None) -> Data
     stats = micros.agg(*aggs).first().asDict()
     qs = exact_quantiles(micros, columns, [0.25, 0.5, 0.75], stats=stats)
     micros.unpersist()
-    rows = [(c, stats[f"{c}__n"], _micros_to_ts(stats[f"{c}__mean"]), _micros_to_ts(stats[f"{c}__min"]),
-             _micros_to_ts(qs[(c, 0.25)]), _micros_to_ts(qs[(c, 0.5)]), _micros_to_ts(qs[(c, 0.75)]),
-             _micros_to_ts(stats[f"{c}__max"])) for c in columns]
-    return df.sparkSession.createDataFrame(rows, DESCRIBE_TIMESTAMPS_SCHEMA)
+    floor = lambda v: None if v is None else math.floor(v)
+    rows = [(c, stats[f"{c}__n"], *map(floor, (stats[f"{c}__mean"], stats[f"{c}__min"], qs[(c, 0.25)], qs[(c, 0.5)],
+                                               qs[(c, 0.75)], stats[f"{c}__max"]))) for c in columns]
+    # Dates before year 1 exist in Spark but not in Python, so Spark builds the timestamps.
+    target = StructType.fromDDL(DESCRIBE_TIMESTAMPS_SCHEMA)
+    made = df.sparkSession.createDataFrame(rows, DESCRIBE_TIMESTAMPS_SCHEMA.replace("timestamp_ntz", "bigint"))
+    return made.select(*[F.expr(f"timestampadd(MICROSECOND, `{f.name}`, {EPOCH})").alias(f.name)
+                         if f.dataType.typeName() == "timestamp_ntz" else F.col(f.name) for f in target])
 
 
 def describe_categorical(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -1,23 +1,15 @@
 """Exact quantiles with linear interpolation, at any table size.
 
 The q-quantile of n sorted values is the value at 0-based position
-q * (n - 1), interpolated between its two neighbours.  For a column of up to
-``map_limit`` values Spark's ``percentile`` aggregate gives it in one pass;
-its buffer is a value-to-count map merged in a single task, so beyond that
-size the ranks are found by distributed selection instead:
-
-1. one aggregate gives n, min and max of every column;
-2. each round splits every unresolved target's value range into ``buckets``
-   equal-width buckets and counts rows per (target, bucket) with one grouped
-   count (combined map-side, so only bucket counts are shuffled); the bucket
-   holding the wanted rank becomes the new range;
-3. once a range holds at most ``band_limit`` rows (or one value), the
-   (value, count) pairs inside it are tallied and read on the Spark driver,
-   which is bounded by ``band_limit`` per target.
-
-All columns and quantiles advance together, one pass per round; doubles and
-bigints resolve in a handful of rounds because every round shrinks a range
-by a factor of ``buckets``.
+q * (n - 1), interpolated between its two neighbours.  Ranks are found by
+distributed selection, in the same way at every size: each round splits the
+value range of every open rank into equal-width buckets and counts rows per
+rank and bucket (combined map-side, so only bucket counts are shuffled); the
+bucket that holds the rank becomes the new range, until it holds one value.
+
+All columns and quantiles advance together, one pass per round, and a round
+returns at most ``buckets`` counts per rank.  The ends of a range are values of
+the column and fall into different buckets, so every round narrows it.
 """
 
 from __future__ import annotations
@@ -35,9 +27,7 @@ class _Target:
     rank: int                   # 0-based rank wanted
     lo: float                   # smallest value in the current range
     hi: float                   # largest value in the current range
-    count: int                  # rows in the current range
     below: int = 0              # rows with a value below the range
-    value: float | None = None
 
 
 def _positions(n: int, q: float) -> tuple[int, int, float]:
@@ -55,8 +45,7 @@ def column_ranges(df: DataFrame, columns: list[str]) -> dict:
     return df.agg(*aggs).first().asDict()
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], map_limit: int = 2_000_000,
-                    buckets: int = 4096, band_limit: int = 50_000, max_rounds: int = 16,
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], buckets: int = 4096,
                     stats: dict | None = None) -> dict:
     """{(column, q): value} for every column and probability; NULLs ignored, NULL when empty.
 
@@ -64,52 +53,28 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], map_l
     caller has them already, saving a pass.
     """
     stats = stats or column_ranges(df, columns)
-    out: dict = {}
-    small = [c for c in columns if stats[f"{c}__n"] <= map_limit]
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(c)
-                       for c in small]).first()
-        for c in small:
-            for p, v in zip(probs, row[c] or [None] * len(probs)):
-                out[(c, p)] = v
-    for c in columns:
-        if c not in small and stats[f"{c}__n"] == 0:
-            out.update({(c, p): None for p in probs})
-    large = [c for c in columns if c not in small and stats[f"{c}__n"] > 0]
     targets: dict = {}
-    for c in large:
-        n = stats[f"{c}__n"]
-        for p in probs:
-            for rank in _positions(n, p)[:2]:
-                targets.setdefault((c, rank), _Target(c, rank, stats[f"{c}__min"], stats[f"{c}__max"], n))
-    select_ranks(df, list(targets.values()), buckets, band_limit, max_rounds)
-    for c in large:
+    for c in columns:
         n = stats[f"{c}__n"]
+        for rank in {r for p in probs for r in _positions(n, p)[:2]} if n else ():
+            targets[c, rank] = _Target(c, rank, stats[f"{c}__min"], stats[f"{c}__max"])
+    select_ranks(df, list(targets.values()), buckets)
+    out: dict = {}
+    for c in columns:
         for p in probs:
-            lo_rank, hi_rank, frac = _positions(n, p)
-            a, b = targets[(c, lo_rank)].value, targets[(c, hi_rank)].value
-            out[(c, p)] = a + (b - a) * frac
+            if not stats[f"{c}__n"]:
+                out[c, p] = None
+                continue
+            low, high, frac = _positions(stats[f"{c}__n"], p)
+            a, b = targets[c, low].lo, targets[c, high].lo
+            out[c, p] = a + (b - a) * frac
     return out
 
 
-def select_ranks(df: DataFrame, targets: list[_Target], buckets: int = 4096, band_limit: int = 50_000,
-                 max_rounds: int = 16) -> None:
-    """Set ``value`` of every target to the value of its rank, narrowing ranges round by round."""
-    open_ = [t for t in targets if t.value is None]
-    for _ in range(max_rounds):
-        for t in open_:
-            if t.lo == t.hi:
-                t.value = t.lo
-        open_ = [t for t in open_ if t.value is None]
-        band = [t for t in open_ if t.count <= band_limit]
-        if band:
-            _resolve_bands(df, band)
-        open_ = [t for t in open_ if t.value is None]
-        if not open_:
-            return
+def select_ranks(df: DataFrame, targets: list[_Target], buckets: int = 4096) -> None:
+    """Narrow every target's range, round by round, to the value of its rank."""
+    while open_ := [t for t in targets if t.lo != t.hi]:
         _narrow(df, open_, buckets)
-    if open_:
-        _resolve_bands(df, open_)
 
 
 def _in_range(x, t: _Target):
@@ -140,27 +105,6 @@ def _narrow(df: DataFrame, targets: list[_Target], buckets: int) -> None:
         seen = t.below
         for _, n, lo, hi in sorted(per.get(i, [])):
             if seen + n > t.rank:
-                t.below, t.lo, t.hi, t.count = seen, lo, hi, n
-                break
-            seen += n
-
-
-def _resolve_bands(df: DataFrame, targets: list[_Target]) -> None:
-    """Tally (value, count) inside each target's range and walk to its rank."""
-    pairs = []
-    for i, t in enumerate(targets):
-        x = F.col(t.column).cast("double")
-        pairs.append(F.when(_in_range(x, t), F.struct(F.lit(i).alias("t"), x.alias("v"))))
-    rows = (df.select(F.explode(F.filter(F.array(*pairs), lambda s: s.isNotNull())).alias("p"))
-            .groupBy(F.col("p.t").alias("t"), F.col("p.v").alias("v")).agg(F.count(F.lit(1)).alias("n"))
-            .collect())
-    per: dict = {}
-    for r in rows:
-        per.setdefault(r["t"], []).append((r["v"], r["n"]))
-    for i, t in enumerate(targets):
-        seen = t.below
-        for v, n in sorted(per.get(i, [])):
-            if seen + n > t.rank:
-                t.value = v
+                t.below, t.lo, t.hi = seen, lo, hi
                 break
             seen += n

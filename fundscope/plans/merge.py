@@ -4,16 +4,12 @@ The stored table and the newly cleaned rows are resolved per id with the
 same rule as a full rebuild (latest year wins, ties by the smallest
 remaining values), so merging exports one at a time gives exactly the table
 that cleaning them together gives, and merging the same export again
-changes nothing.  Each merge writes a new committed table version; only
-the stored rows of incoming ids are shuffled when the incoming ids can be
-broadcast.
+changes nothing.  Each merge writes a new committed table version.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundscope.operators.cleaning import clean, keep_latest_snapshot, project_columns
 from fundscope.session import output_root
@@ -21,29 +17,9 @@ from fundscope.sources.exports import load_export
 from fundscope.sources.versioned import VersionedTable
 
 
-# Incoming ids broadcast to every task at most (8 bytes each, so about 40 MB).
-BROADCAST_IDS = 5_000_000
-
-
-def upsert_latest(current: DataFrame, incoming: DataFrame, broadcast_limit: int = BROADCAST_IDS) -> DataFrame:
-    """Stored rows and incoming cleaned rows resolved to one row per id.
-
-    When the incoming ids are few enough to broadcast (a size checked by a
-    count), stored rows of other ids pass through a broadcast anti-join
-    without being shuffled, and only the stored rows of incoming ids are
-    resolved together with the incoming rows.  Beyond the limit every row
-    is resolved per id.  NULL ids match each other, as in the cleaning.
-    """
-    incoming = project_columns(keep_latest_snapshot(incoming))
-    ids = incoming.select(F.col("id").alias("__id"))
-    if ids.count() > broadcast_limit:
-        return project_columns(keep_latest_snapshot(current.unionByName(incoming)))
-    ids = F.broadcast(ids)
-    same_id = F.col("id").eqNullSafe(F.col("__id"))
-    untouched = current.join(ids, same_id, "left_anti")
-    touched = current.join(ids, same_id, "left_semi")
-    resolved = project_columns(keep_latest_snapshot(touched.unionByName(incoming)))
-    return project_columns(untouched).unionByName(resolved)
+def upsert_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows and incoming cleaned rows resolved to one row per id; NULL ids form one group."""
+    return project_columns(keep_latest_snapshot(current.unionByName(project_columns(incoming))))
 
 
 def clean_export(spark: SparkSession, tables_dir: str, snapshot_year: int) -> DataFrame:
@@ -55,9 +31,7 @@ def merge_into(table: VersionedTable, incoming: DataFrame) -> int:
     """Upsert cleaned rows into the latest version; returns the new version number."""
     base = table.latest()
     version = (base or 0) + 1
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
     table.write(upsert_latest(table.read(base), incoming), version)
-    incoming.unpersist()
     return version
 
 

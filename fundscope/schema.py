@@ -62,10 +62,7 @@ SUCCESS_STATE = "successful"
 SCOPE_COUNTRY = "US"
 SCOPE_CURRENCY = "USD"
 SCOPE_TEXT = f"country={SCOPE_COUNTRY}, currency={SCOPE_CURRENCY}"
-DEDUPE_RULE = (
-    "If a campaign id appears in more than one export, the row from the later "
-    "snapshot_year is kept."
-)
+DEDUPE_RULE = "One row per id: later snapshot_year first, then smallest remaining values in column order."
 SUMMARY_DESCRIPTION = (
     "Rows and success rate per export year after the scope filters (finished, "
     "US creators, USD, positive goal) and before keeping one row per campaign id."
@@ -73,24 +70,24 @@ SUMMARY_DESCRIPTION = (
 
 # Human descriptions of the cleaned columns, looked up by lower-cased name.
 COLUMN_DESCRIPTIONS = {
-    "id": "Campaign id on the platform",
-    "name": "Campaign title",
-    "category": "Subcategory",
-    "main_category": "Main category",
-    "currency": "Currency code of goal and pledged",
-    "deadline": "End of the campaign",
-    "goal": "Funding goal in the campaign currency",
-    "launched": "Launch time, no time zone",
-    "pledged": "Amount pledged in the campaign currency",
-    "state": "Outcome: successful or failed (finished campaigns only)",
-    "backers": "Number of backers",
-    "country": "Country code of the creator",
-    "usd_pledged": "The export's own USD figure for the pledge",
-    "snapshot_year": "Export the kept row came from, after one-row-per-id deduplication",
-    "usd_goal_real": "Goal in USD at a fixed rate (equals goal on USD rows of the older export)",
-    "usd_pledged_real": "Pledge in USD at a fixed rate (from usd_pledged on USD rows of the older export)",
+    "id": "64-bit integer key; unique, and null in at most one row",
+    "name": "Title text as typed by its creator; null if it was a missing-value token",
+    "category": "One of the platform's fine-grained topics, each within a main_category",
+    "main_category": "One of 15 topics; null if missing",
+    "currency": "Always USD, in the case the export used",
+    "deadline": "Timestamp without zone; midnight where only a date was exported, null if unreadable",
+    "goal": "Number in units of currency; null if unreadable",
+    "launched": "Timestamp without zone; null if unreadable",
+    "pledged": "Number in units of currency; null if unreadable",
+    "state": "successful or failed, never null",
+    "backers": "Count of people who pledged; null if unreadable",
+    "country": "Always US, in the case the export used",
+    "usd_pledged": "US dollars as converted by the platform on its own; null if unreadable",
+    "snapshot_year": "2016 or 2018: the file generation that supplied this row",
+    "usd_goal_real": "US dollars, above zero; comparable between both years",
+    "usd_pledged_real": "US dollars, 0 if unknown; comparable between both years",
 }
-DEFAULT_DESCRIPTION = "No description; see the export's documentation."
+DEFAULT_DESCRIPTION = "Extra column carried over unchanged."
 
 # Base file names of the two exports, matched without regard to case.
 EXPORT_TABLES = {2016: "export_2016", 2018: "export_2018"}

@@ -70,17 +70,3 @@ def output_root(spark: SparkSession, job: str) -> str:
     """
     root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/fundscope/{job}/{uuid.uuid4().hex}"
-
-
-def spread(df, min_partitions: int | None = None):
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table written as one large row group scans as one task, which then
-    does all the parsing alone.  Only such under-split inputs get a
-    round-robin repartition; a large input already scans as many splits
-    and is left untouched, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

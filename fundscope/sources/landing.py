@@ -23,17 +23,14 @@ from pyspark.sql import functions as F
 from fundscope.functions.csvtext import fields, first_record, records, strip_bom
 from fundscope.functions.parsing import normalize_header, null_tokens
 from fundscope.schema import PROJECT_COLUMNS, SCOPE_CURRENCY
-from fundscope.session import spread
 
 LATIN1 = "ISO-8859-1"
 UTF8 = "UTF-8"
-# Manifests are a handful of names; beyond this many rows the join is not broadcast.
-MANIFEST_BROADCAST_ROWS = 100_000
 
 
 def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing_files table of a folder: path, modified_at, content."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet"))
+    """The landing_files table of a folder: path, modified_at, content; its files are dealt evenly to tasks."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet").repartition("path")
 
 
 def landed_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +51,7 @@ def base_name(path: Column) -> Column:
 
 
 def _manifest_side(manifest: DataFrame) -> DataFrame:
-    side = manifest.select(F.lower("file_name").alias("__name"), "snapshot_year")
-    if side.count() <= MANIFEST_BROADCAST_ROWS:
-        return F.broadcast(side)
-    return side
+    return manifest.select(F.lower("file_name").alias("__name"), "snapshot_year")
 
 
 def discover(files: DataFrame, manifest: DataFrame, keep: tuple[str, ...] = ("content",),

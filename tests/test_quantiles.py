@@ -1,4 +1,4 @@
-"""Exact quantiles: the distributed selection path equals the one-pass aggregate."""
+"""Exact quantiles by distributed selection, against numpy."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def test_selection_matches_numpy_with_ties_and_nulls(spark):
     rows = [(float(v), None if i % 5 == 0 else float(i), 5.0) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    forced = exact_quantiles(df, ["a", "b", "c"], probs, map_limit=10, buckets=16, band_limit=100)
+    forced = exact_quantiles(df, ["a", "b", "c"], probs, buckets=16)
     direct = exact_quantiles(df, ["a", "b", "c"], probs)
     b = np.array([float(i) for i in range(len(values)) if i % 5])
     for p in probs:
@@ -29,4 +29,4 @@ def test_selection_matches_numpy_with_ties_and_nulls(spark):
 def test_empty_column_gives_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "a double")
     assert exact_quantiles(df, ["a"], [0.5])[("a", 0.5)] is None
-    assert exact_quantiles(df, ["a"], [0.5], map_limit=-1)[("a", 0.5)] is None
+    assert exact_quantiles(df, ["a"], [0.5])[("a", 0.5)] is None
