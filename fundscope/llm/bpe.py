@@ -92,23 +92,28 @@ def encode_texts(texts: list[str], tokens: ByteTokenizer, lexicon: Lexicon) -> l
         codes.extend(map(number.__getitem__, rest))
         sizes.append(1 + len(rest))
     words = list(number)
-    ranks = lexicon.rank([b"" if type(w) is tuple else b" " + w.encode() for w in words])
+    spelled = [b"" if type(w) is tuple else b" " + w.encode() for w in words]
+    ranks = lexicon.rank(spelled)
     seen = np.flatnonzero(ranks >= 0)
     ids, counts = lexicon.pick(ranks[seen])
     ends = np.zeros(len(words), np.int64)
     ends[seen] = np.cumsum(counts)
     starts = ends.copy()
     starts[seen] -= counts
-    unseen = array("I")
-    for k in np.flatnonzero(ranks < 0).tolist():
+    unseen = np.flatnonzero(ranks < 0).tolist()
+    # Words without outer white space merge alike side by side: one call does them all.
+    solid = [k for k in unseen if type(words[k]) is str and words[k] and words[k] == words[k].strip()]
+    merged = tokens.encode_plain(b"".join([spelled[k] for k in solid]).decode())
+    done = np.cumsum(tokens.token_starts[merged + np.int64(1)] - tokens.token_starts[merged])
+    bounds = np.searchsorted(done, np.cumsum([0, *(len(spelled[k]) for k in solid)]), "right") + len(ids)
+    starts[solid], ends[solid] = bounds[:-1], bounds[1:]
+    others, before = array("I"), len(ids) + len(merged)
+    for k in sorted(set(unseen).difference(solid)):
         word = words[k]
-        starts[k] = len(unseen)
-        unseen.extend(tokens.encode(word[0]).tolist() if type(word) is tuple else tokens.merge(" " + word))
-        ends[k] = len(unseen)
-    new = ranks < 0
-    starts[new] += len(ids)
-    ends[new] += len(ids)
-    pool = np.concatenate([ids, np.array(unseen, np.uint32)]).astype("<u4")
+        starts[k] = before + len(others)
+        others.extend(tokens.encode(word[0]).tolist() if type(word) is tuple else tokens.merge(" " + word))
+        ends[k] = before + len(others)
+    pool = np.concatenate([ids, merged, np.array(others, np.uint32)]).astype("<u4")
     every = np.array(codes, dtype=np.int64)
     flat = pool[ranges(starts[every], ends[every])]
     bounds = np.cumsum(np.concatenate([[0], (ends - starts)[every]]))[np.cumsum([0, *sizes])]
