@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: runs of plain characters or quoted sections, up to a line break.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
-# One field: a quoted section or a run of non-commas, right after a comma or the start.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted section.  Only a quote that begins a field opens one; others are plain characters.
+QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
+# One record that is not blank: fields and commas up to a line break.
+RECORD_PATTERN = rf'(?=[^\r\n])(?:{QUOTED})?+[^,\r\n]*+(?:,(?:{QUOTED})?+[^,\r\n]*+)*+'
+# One field, right after a comma or the start.
+FIELD_PATTERN = rf'(?<=^|,)((?:{QUOTED})?+[^,]*+)'
 
 
 def records(text: Column) -> Column:
@@ -27,15 +29,15 @@ def records(text: Column) -> Column:
 
 
 def first_record(text: Column) -> Column:
-    """The first record (the header line) of a file's text."""
-    return F.regexp_extract(text, "^" + RECORD_PATTERN, 0)
+    """The first record (the header line) of a file's text, after any blank lines."""
+    return F.regexp_extract(text, RECORD_PATTERN, 0)
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: outer quotes removed and doubled quotes made single."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field's value: a quoted section loses its outer quotes and has doubled quotes made single."""
+    inner = F.regexp_extract(field, r'^"((?:[^"]++|"")*+)', 1)
+    after = F.regexp_replace(field, f"^{QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def fields(record: Column) -> Column:

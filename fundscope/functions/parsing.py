@@ -69,7 +69,8 @@ def to_id(c: str | Column) -> Column:
 def normalize_header(c: str | Column) -> Column:
     """Trim, lower-case and replace each space by '_' (the cleaning's column names)."""
     c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    # All Unicode white space, as Python's strip() removes it.
+    trimmed = F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
     return F.regexp_replace(F.lower(trimmed), " ", "_")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.schema import SUCCESS_STATE
@@ -78,6 +78,23 @@ def train_test_split(rows: DataFrame, seed: int = 42, test_percent: int = 25,
     return rows.withColumn("is_test", split_hash(F.col(key), seed) < test_percent)
 
 
+def stratified_split(rows: DataFrame, seed: int = 42, every: int = 4, blocks: int = 4096) -> DataFrame:
+    """``is_test`` for exactly one in ``every`` rows of each label, in an order drawn from seed and id.
+
+    Rows are ranked inside blocks of the hash order, and the sizes of the
+    blocks before give the rank in the whole label, so no task sorts a label.
+    """
+    order = F.xxhash64(F.lit(seed), "id")
+    dealt = rows.withColumn("__order", order).withColumn("__block", F.pmod(order, F.lit(blocks)))
+    sizes = dealt.groupBy("label", "__block").count()
+    before = sizes.select("label", "__block", (F.sum("count").over(
+        Window.partitionBy("label").orderBy("__block")) - F.col("count")).alias("__before"))
+    own = F.row_number().over(Window.partitionBy("label", "__block").orderBy("__order", "id"))
+    return (dealt.withColumn("__own", own).join(before, ["label", "__block"])
+            .withColumn("is_test", (F.col("__before") + F.col("__own")) % every == 0)
+            .select(*rows.columns, "is_test"))
+
+
 @dataclass(frozen=True)
 class ScalerStats:
     """Mean and scale (population std, or 1 when it is 0) per feature, and the row count."""

@@ -1,7 +1,8 @@
 """Hold-out metrics of a binary classifier from (label, probability, prediction) rows.
 
-Accuracy, precision, recall and F1 (of class 1, each 0 when its denominator
-is 0) come from one aggregate of four confusion counts.  ROC-AUC is exact:
+The rows are scored once and counted by label, score and prediction; all five
+metrics follow from those counts.  Accuracy, precision, recall and F1 (of class
+1, each 0 when its denominator is 0) come from four confusion counts.  ROC-AUC is exact:
 MLlib's evaluator with no down-sampling groups rows by score, range-sorts the
 distinct scores across the cluster and integrates the curve with the
 trapezoid rule, which counts tied scores half, as the rank-sum definition
@@ -17,39 +18,35 @@ from pyspark.sql import functions as F
 METRICS_SCHEMA = "model string, accuracy double, precision double, recall double, f1 double, roc_auc double"
 
 
-def confusion_counts(scores: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    y, p = F.col(label) == 1.0, F.col(prediction) == 1.0
-    return scores.agg(
-        F.count_if(y & p).alias("tp"), F.count_if(~y & p).alias("fp"),
-        F.count_if(y & ~p).alias("fn"), F.count_if(~y & ~p).alias("tn"))
-
-
 def roc_auc(scores: DataFrame, label: str = "label", probability: str = "probability",
-            positives: int | None = None, negatives: int | None = None) -> float | None:
-    """Exact area under the ROC curve, ties counting half; NULL with one class only."""
-    if positives is None or negatives is None:
-        row = scores.agg(F.count_if(F.col(label) == 1.0).alias("p"),
-                         F.count_if(F.col(label) != 1.0).alias("n")).first()
-        positives, negatives = row["p"], row["n"]
-    if not positives or not negatives:
+            weight: str | None = None) -> float | None:
+    """Exact area under the ROC curve, ties counting half; NULL with one class only.
+
+    ``weight`` names a column that says how many equal rows a row stands for.
+    """
+    n = F.col(weight) if weight else F.lit(1.0)
+    rows = scores.select(F.col(label).cast("double").alias("label"), F.col(probability).cast("double").alias("score"), n.alias("n"))
+    if rows.select("label").distinct().count() < 2:
         return None
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=probability, labelCol=label, metricName="areaUnderROC", numBins=0)
-    data = scores.select(F.col(probability).cast("double").alias(probability),
-                         F.col(label).cast("double").alias(label))
-    return float(evaluator.evaluate(data))
+    return float(BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", weightCol="n",
+                                               metricName="areaUnderROC", numBins=0).evaluate(rows))
 
 
 def binary_metrics(scores: DataFrame, model: str, label: str = "label",
                    probability: str = "probability", prediction: str = "prediction") -> DataFrame:
     """One row: model, accuracy, precision, recall, f1 and roc_auc over the scored rows."""
-    counts = confusion_counts(scores, label, prediction).first()
-    tp, fp, fn, tn = counts["tp"], counts["fp"], counts["fn"], counts["tn"]
-    auc = roc_auc(scores, label, probability, tp + fn, fp + tn)
+    y, p = F.col("label") == 1.0, F.col("prediction") == 1.0
+    counted = (scores.groupBy(F.col(label).cast("double").alias("label"), F.col(probability).cast("double").alias("score"),
+                              F.col(prediction).cast("double").alias("prediction"))
+               .agg(F.count(F.lit(1)).cast("double").alias("n")).persist())
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0.0))
+    tp, fp, fn, tn = counted.agg(total(y & p), total(~y & p), total(y & ~p), total(~y & ~p)).first()
+    auc = roc_auc(counted, "label", "score", "n")
+    counted.unpersist()
     n = tp + fp + fn + tn
 
-    def ratio(a: int, b: int) -> float:
-        return float(a) / b if b else 0.0
+    def ratio(a: float, b: float) -> float:
+        return a / b if b else 0.0
 
     row = (model, ratio(tp + tn, n) if n else None, ratio(tp, tp + fp), ratio(tp, tp + fn),
            ratio(2 * tp, 2 * tp + fp + fn), auc)

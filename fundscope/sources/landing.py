@@ -11,8 +11,7 @@ Parsing stays inside Spark expressions.  A file row is split into records
 and each record into fields (RFC 4180 quoting); the header line is mapped
 to the cleaning's column names per file.  Everything that is decided per
 file (encoding, header mapping, aligned-USD backfill) is computed from the
-file's own row, so no shuffle is needed: each file is one task's work, like a
-multi-line CSV file in Spark's own reader.
+file's own row; its records are then dealt over all tasks.
 """
 
 from __future__ import annotations
@@ -137,6 +136,11 @@ def column_names(heads: DataFrame) -> list[str]:
     return known + sorted(found - set(known))
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or other signs, as Spark reads it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _field(name: str) -> Column:
     pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
     return F.when(pos > 0, F.try_element_at(F.col("values"), pos))
@@ -164,11 +168,13 @@ def parse_exports(found: DataFrame, backfill: bool = False) -> tuple[DataFrame,
         heads = (heads.withColumn("__goal_fill", ~_file_has_values("usd_goal_real"))
                  .withColumn("__pledged_fill", ~_file_has_values("usd_pledged_real")))
     rows = heads.select("*", F.posexplode("records").alias("__pos", "__record")).drop("records")
-    rows = rows.where(F.col("__pos") > 0).withColumn("values", fields(F.col("__record")))
+    # Records are dealt over all tasks before their fields are parsed, so a large file is shared work.
+    rows = rows.where(F.col("__pos") > 0).repartition("path", "__pos").withColumn("values", fields(F.col("__record")))
     too_long = F.size("values") > F.size("raw_header")
-    rows = rows.withColumn("values", F.when(too_long, F.raise_error(F.concat(
+    # A filter, so that the check also runs where no column of the record is read.
+    rows = rows.where(F.when(too_long, F.raise_error(F.concat(
         F.lit("record with more fields than the header in "), F.col("path"),
-        F.lit(" at record "), F.col("__pos").cast("string")))).otherwise(F.col("values")))
+        F.lit(" at record "), F.col("__pos").cast("string"))).cast("boolean")).otherwise(F.lit(True)))
     out_names = list(names)
     cols = [null_tokens(_field(n)).alias(n) for n in names]
     extra = []
@@ -185,12 +191,12 @@ def parse_exports(found: DataFrame, backfill: bool = False) -> tuple[DataFrame,
         goal_real = F.col("usd_goal_real") if "usd_goal_real" in names else F.lit(None).cast("string")
         pledged_real = F.col("usd_pledged_real") if "usd_pledged_real" in names else F.lit(None).cast("string")
         parsed = parsed.select(
-            *[c for c in parsed.columns if c not in ("usd_goal_real", "usd_pledged_real") and not c.startswith("__")],
+            *[quoted(c) for c in parsed.columns if c not in ("usd_goal_real", "usd_pledged_real") and not c.startswith("__")],
             F.when(F.col("__goal_fill"), F.when(is_usd, goal)).otherwise(goal_real).alias("usd_goal_real"),
             F.when(F.col("__pledged_fill"), F.when(is_usd, pledge)).otherwise(pledged_real).alias("usd_pledged_real"),
         )
     ordered = [c for c in PROJECT_COLUMNS if c in out_names] + [c for c in out_names if c not in PROJECT_COLUMNS]
-    return parsed.select("path", "snapshot_year", *ordered), ordered
+    return parsed.select("path", "snapshot_year", *map(quoted, ordered)), ordered
 
 
 def read_landing_exports(files: DataFrame, manifest: DataFrame) -> DataFrame:

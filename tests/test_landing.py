@@ -151,3 +151,20 @@ def test_folder_of_files_reads_like_the_table(spark, outdir):
     got = landing.read_landing_exports(from_folder, manifest(spark)).drop("path")
     want = landing.read_landing_exports(df, manifest(spark)).drop("path")
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_awkward_files_match_python_csv(spark):
+    # Made-up files with stray quotes, a blank first line and unusual headers.
+    content = ('\n\r\nID\xa0,a.b,name\n1,12" vinyl,x\n2,7" and 10",y\n3,"q"r"s,"a, ""b"""\r\n'
+               '4,"two\r\nlines",\n5, "no",z\n6,,""\n').encode()
+    rows = landing.read_landing_exports(files(spark, [("l/ks-2018.csv", content)]), manifest(spark))
+    _, body = brute_force(content, 2018)
+    got = sorted(tuple(r[c] or "" for c in ("id", "a.b", "name")) for r in rows.collect())
+    assert got == sorted(map(tuple, body)) and len(got) == 6
+    assert landing.landing_raw(files(spark, [("l/ks-2018.csv", content)]), manifest(spark)).count() == 6
+
+
+def test_counting_rows_also_finds_long_records(spark):
+    bad = files(spark, [("l/ks-2018.csv", b"ID,name\n1,a,extra\n")])
+    with pytest.raises(Exception, match="more fields than the header"):
+        landing.read_landing_exports(bad, manifest(spark)).count()
