@@ -79,15 +79,18 @@ def standardized(data: ModelData, df: DataFrame) -> DataFrame:
     return _assemble(scaled, [c + "_z" for c in data.features])
 
 
-def fit_logistic_regression(data: ModelData, max_iter: int = 1000, c: float = 1.0,
-                            tol: float = 1e-10) -> LogisticRegressionModel:
-    """L2 logistic regression with intercept on standardized features."""
+def fit_logistic_regression(data: ModelData, max_iter: int = 1000, c: float = 1.0, tol: float = 1e-10,
+                            weight: str | None = None) -> LogisticRegressionModel:
+    """L2 logistic regression with intercept on standardized features.
+
+    ``weight`` names a column that multiplies each row's loss, with a mean of 1.
+    """
     train = standardized(data, data.train)
     n_train = data.scaler.rows
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, tol=tol)
-    return lr.fit(train)
+    return (lr.setWeightCol(weight) if weight else lr).fit(train)
 
 
 def fit_random_forest(data: ModelData, num_trees: int = 100, max_depth: int = 14,

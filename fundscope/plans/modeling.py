@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import features, metrics, models
+from fundscope.operators import cleaning, features, metrics, model_variants, models
 from fundscope.plans.cleaning import clean_exports
+from fundscope.plans.merge import clean_export
+from fundscope.sources.exports import load_exports
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +103,19 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(metrics.binary_metrics(models.random_forest_scores(data, rf), "random_forest"))
     data.rows.unpersist()
     return out
+
+
+def compare_model_improvements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What campaign length, class weights and one column per category add to the linear model."""
+    return model_variants.compare_improvements(clean_exports(spark, tables_dir))
+
+
+def live_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns still live in the older export, cleaned like finished ones."""
+    return cleaning.clean(load_exports(spark, tables_dir, (2016,)), states=["live"])
+
+
+def forecast_live_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How campaigns still live in the older export would end, beside how they did end."""
+    return model_variants.forecast_outcomes(
+        clean_export(spark, tables_dir, 2016), live_campaigns(spark, tables_dir), clean_export(spark, tables_dir, 2018))

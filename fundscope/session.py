@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+STREAMS_KEY = "spark.fundscope.streams.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -65,8 +66,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def output_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, under the shared checkpoint folder.
 
-    Without a checkpoint folder the session's warehouse folder, which is
-    shared by design, holds the run.
+    A local session without a checkpoint folder uses its warehouse folder; on
+    a cluster, whose executors might not reach that one, this is an error.
     """
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/fundscope/{job}/{uuid.uuid4().hex}"
+
+
+def stream_root(spark: SparkSession, job: str) -> str:
+    """The folder with a streaming job's progress and tables.
+
+    Where the session names a folder in ``spark.fundscope.streams.dir``, a job
+    started again goes on from there; otherwise every start is a new run.
+    """
+    root = spark.conf.get(STREAMS_KEY, None)
+    return f"{root.rstrip('/')}/{job}" if root else output_root(spark, job)

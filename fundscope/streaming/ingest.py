@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators.cleaning import clean
-from fundscope.session import output_root
+from fundscope.session import stream_root
 from fundscope.sources import landing
 from fundscope.streaming.log import CandidateLog
 from fundscope.streaming.sources import run_available, table_stream
@@ -36,7 +36,7 @@ def ingest_batch(log: CandidateLog, manifest: DataFrame):
 def stream_ingest_landing(spark: SparkSession, tables_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files of a folder streamed into the cleaned table; returns the final table."""
-    root = root or output_root(spark, "stream_ingest_landing")
+    root = root or stream_root(spark, "stream_ingest_landing")
     files = table_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
     manifest = landing.export_manifest(spark, tables_dir)
     log = CandidateLog(spark, root)

@@ -10,19 +10,16 @@ table version, which a re-run of the batch writes again unchanged.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundscope.operators.cleaning import scope_filter, type_columns
 from fundscope.operators.reports import success_rate
-from fundscope.schema import EXPORT_TABLES
-from fundscope.session import output_root
+from fundscope.session import stream_root
 from fundscope.sources.versioned import VersionedTable
 from fundscope.streaming.sources import run_available
-from fundscope.streaming.upsert import prepared_export_stream
+from fundscope.streaming.upsert import backfill_decisions, decided_root, prepared_export_streams
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("snapshot_year", T.LongType()),
@@ -45,9 +42,9 @@ def summary_batch(table: VersionedTable):
 def stream_snapshot_summary(spark: SparkSession, tables_dir: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Both exports streamed; per year the in-scope row count and success rate."""
-    root = root or output_root(spark, "stream_snapshot_summary")
-    streams = [prepared_export_stream(spark, tables_dir, y, max_files_per_trigger) for y in sorted(EXPORT_TABLES)]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    decisions = backfill_decisions(spark, tables_dir)
+    root = decided_root(root or stream_root(spark, "stream_snapshot_summary"), decisions)
+    rows = prepared_export_streams(spark, tables_dir, decisions, max_files_per_trigger)
     keyed = rows.withColumn("__row_key", row_key(sorted(rows.columns)))
     scoped = scope_filter(type_columns(keyed)).dropDuplicates(["snapshot_year", "__row_key"])
     counts = scoped.groupBy("snapshot_year").agg(

@@ -11,7 +11,9 @@ available rows are processed the log is compacted, so later reads resolve
 one compacted version plus the newer batches only.
 
 The aligned-USD backfill is decided per export from the whole export table
-before the stream starts, so it never depends on which rows have arrived.
+before the stream starts.  Files that arrive later can turn a decision, and
+rows taken in before would then be wrong, so progress and tables belong to one
+set of decisions: under other decisions the job takes in all rows afresh.
 """
 
 from __future__ import annotations
@@ -22,19 +24,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators.cleaning import project_columns, scope_filter, type_columns
 from fundscope.schema import EXPORT_TABLES
-from fundscope.session import output_root
-from fundscope.sources.exports import apply_backfill, decide_backfill, export_path, prepare_export
+from fundscope.session import stream_root
+from fundscope.sources.exports import (
+    BackfillDecision, apply_backfill, decide_backfill, export_path, prepare_export,
+)
 from fundscope.streaming.log import CandidateLog
 from fundscope.streaming.sources import run_available, table_stream
 
 
-def prepared_export_stream(spark: SparkSession, tables_dir: str, year: int,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """An export's rows as a stream: text with nulled tokens, year tag and USD backfill."""
-    table = EXPORT_TABLES[year]
-    decision = decide_backfill(prepare_export(spark.read.parquet(export_path(tables_dir, table)), year), year)
-    stream = table_stream(spark, tables_dir, table, max_files_per_trigger)
-    return apply_backfill(prepare_export(stream, year), decision)
+def backfill_decisions(spark: SparkSession, tables_dir: str) -> list[BackfillDecision]:
+    """Each export's decision, by year, from all of its rows."""
+    return [decide_backfill(prepare_export(spark.read.parquet(export_path(tables_dir, EXPORT_TABLES[y])), y), y)
+            for y in sorted(EXPORT_TABLES)]
+
+
+def decided_root(root: str, decisions: list[BackfillDecision]) -> str:
+    """The part of a job's folder that belongs to these decisions, named after the backfilled columns."""
+    names = [f"{d.snapshot_year}{'-goal' * d.goal_backfilled}{'-pledged' * d.pledged_backfilled}" for d in decisions]
+    return f"{root}/backfill_{'_'.join(names)}"
+
+
+def prepared_export_streams(spark: SparkSession, tables_dir: str, decisions: list[BackfillDecision],
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """All exports' rows as one stream: text with nulled tokens, year tag and USD backfill."""
+    streams = [apply_backfill(prepare_export(table_stream(
+        spark, tables_dir, EXPORT_TABLES[d.snapshot_year], max_files_per_trigger), d.snapshot_year), d) for d in decisions]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
 def upsert_batch(log: CandidateLog):
@@ -47,9 +62,9 @@ def upsert_batch(log: CandidateLog):
 def stream_upsert_exports(spark: SparkSession, tables_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Both exports streamed and upserted by id into the cleaned table; returns the table."""
-    root = root or output_root(spark, "stream_upsert_exports")
-    streams = [prepared_export_stream(spark, tables_dir, y, max_files_per_trigger) for y in sorted(EXPORT_TABLES)]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    decisions = backfill_decisions(spark, tables_dir)
+    root = decided_root(root or stream_root(spark, "stream_upsert_exports"), decisions)
+    rows = prepared_export_streams(spark, tables_dir, decisions, max_files_per_trigger)
     scoped = project_columns(scope_filter(type_columns(rows)))
     log = CandidateLog(spark, root)
     run_available(scoped, upsert_batch(log), f"{root}/checkpoint")

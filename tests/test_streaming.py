@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from fundscope.plans import cleaning, etl, merge
+from fundscope.session import STREAMS_KEY
 from fundscope.streaming import ingest, summary, upsert
+from tests.helpers import export_row, frame
 
 
 def same(a, b) -> bool:
@@ -33,6 +35,22 @@ def test_upsert_stream_equals_batch_and_survives_restart(spark, sf001, outdir):
     assert same(again, want)
 
 
+def test_late_values_that_turn_the_backfill_are_applied_to_earlier_rows(spark, outdir):
+    # The campaigns are made up for the test; the second file brings the first aligned goal.
+    tables, root = f"{outdir}/tables", f"{outdir}/streams"
+    frame(spark, [export_row(id="9")]).write.parquet(f"{tables}/export_2016.parquet")
+    columns = [*export_row(), "usd_pledged_real", "usd_goal_real"]
+    for goals in ({"1": None, "10": None}, {"11": "500"}):
+        rows = [export_row(id=i, usd_goal_real=g, usd_pledged_real="5") for i, g in goals.items()]
+        frame(spark, rows, columns).write.mode("append").parquet(f"{tables}/export_2018.parquet")
+        spark.conf.set(STREAMS_KEY, root)
+        found, counts = upsert.stream_upsert_exports(spark, tables), summary.stream_snapshot_summary(spark, tables)
+        spark.conf.unset(STREAMS_KEY)
+        assert same(found, cleaning.clean_exports(spark, tables))
+        assert same(counts, cleaning.snapshot_summary(spark, tables))
+    assert {r.id for r in found.collect()} == {9, 11} and len(os.listdir(f"{root}/stream_upsert_exports")) == 2
+
+
 def test_upsert_batch_rerun_is_idempotent_and_compaction_keeps_rows(spark, sf001, outdir):
     from fundscope.streaming.log import CandidateLog
     log = CandidateLog(spark, f"{outdir}/t")
