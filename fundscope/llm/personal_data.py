@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.llm.expressions import let
+from fundscope.llm.tables import free_name
 
 KINDS = ["email", "ip", "card", "phone"]
 _NAME = r"A-Za-z0-9._%+-"
@@ -216,6 +217,8 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         made = F.concat(state["made"], F.substr(F.col(text_col), state["at"] + 1, s["start"] - state["at"]), F.get(kinds, s["kind"]))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], made).otherwise(state["made"]).alias("made"))
     names = docs.columns
-    found = find_personal_data(docs, text_col)
+    aside = {c: free_name(docs, f"own_{c}") for c in names if c.lower() in ("base_spans", "personal_spans")}
+    found = find_personal_data(docs.withColumnsRenamed(aside), text_col)
     done = let(F.aggregate("personal_spans", start, replace), lambda r: F.concat(r["made"], F.substr(F.col(text_col), r["at"] + 1, F.length(text_col))))
-    return found.withColumn(text_col, F.when(F.size("personal_spans") > 0, done).otherwise(F.col(text_col))).select(names)
+    return found.withColumn(text_col, F.when(F.size("personal_spans") > 0, done).otherwise(F.col(text_col))).select(
+        *[F.col(aside.get(c, c)).alias(c) for c in names])

@@ -50,7 +50,9 @@ def test_personal_data_spans_and_redaction(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.s for r in find_personal_data(frame).select("doc_id", described(F.col("base_spans")).alias("s")).collect()}
     assert found == {0: "email:5:22", 1: "ip:3:10", 2: "card:5:24", 3: "phone:0:17", 4: "email:3:8", 5: "", 6: "", 7: "", 8: ""}
-    clean = {r.doc_id: r.text for r in redact_personal_data(frame).collect()}
+    redacted = redact_personal_data(frame.withColumn("base_spans", F.lit("own"))).collect()
+    assert {r.base_spans for r in redacted} == {"own"}
+    clean = {r.doc_id: r.text for r in redacted}
     assert clean[0] == "mail <email> now" and clean[3] == "<phone>, ok" and clean[6] is None and clean[8] == texts[8]
 
 
