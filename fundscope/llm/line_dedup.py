@@ -1,10 +1,15 @@
-"""Removes passages that repeat across the corpus, by windows of three consecutive lines.
+"""Removes passages that repeat across the corpus, by windows of lines and of words.
 
-Every run of three lines is hashed, windows that overlap included.  The first
-occurrence of a window anywhere in the corpus stays; each later one marks its
-three lines, and the marked positions of a document are merged and removed.
-A marked line always has an equal line earlier in the corpus, so no line
-disappears from all documents.
+Every run of three lines is hashed, windows that overlap included.  Passages
+that lie inside long lines, or begin and end inside them, are found by windows
+of 35 words.  Those start where a word's hash is the smallest of 16 neighbours,
+which depends on the words alone, so copies of a passage are cut alike wherever
+they stand: any 50 words that repeat hold such a window.
+
+The first occurrence of a window anywhere in the corpus stays; each later one
+marks its lines or words, and what is marked in a document is merged and
+removed.  It always has an equal earlier in the corpus, so nothing disappears
+from all documents.
 """
 
 from __future__ import annotations
@@ -12,48 +17,91 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundscope.llm.expressions import WORD, let
 from fundscope.llm.tables import free_name, without
 
 WINDOW = 3
+WINDOW_WORDS = 35
+NEIGHBOURS = 16
+SPACE = r"\x20\x09-\x0D"
 
 
-def window_hashes(lines: Column) -> Column:
-    """Per window start, two 64-bit hashes of the trimmed lines; null where all of them are blank."""
+def line_windows(lines: Column) -> Column:
+    """Start and two 64-bit hashes of every three trimmed lines that are not all blank."""
     def one(i: Column) -> Column:
         part = [F.trim(F.get(lines, i + k)) for k in range(WINDOW)]
         return F.when(F.concat(*part) != "", F.struct(
+            F.lit(True).alias("of_lines"), i.alias("pos"),
             F.xxhash64(*part).alias("h1"), F.xxhash64(F.lit(WINDOW), *reversed(part)).alias("h2")))
-    return F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), one)
+    found = F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), one)
+    return F.when(F.size(lines) >= WINDOW, F.filter(found, lambda w: w.isNotNull())).otherwise(F.array())
+
+
+def word_windows(words: Column) -> Column:
+    """Start and two 64-bit hashes of 35 words from each word whose hash is the smallest of 16 neighbours."""
+    def windows(hashes: Column) -> Column:
+        last = F.size(hashes) - WINDOW_WORDS
+        # Half of each word's hash, with its position in the other half.
+        smallest = let(F.transform(hashes, lambda h, i: F.shiftleft(h, 32) + i), lambda keys: F.array_distinct(
+            F.transform(F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(keys, i + 1, NEIGHBOURS)))))
+        starts = F.filter(F.transform(smallest, lambda k: k.bitwiseAND((1 << 32) - 1).cast("int")), lambda i: i <= last)
+        return F.transform(starts, lambda i: let(F.slice(hashes, i + 1, WINDOW_WORDS), lambda part: F.struct(
+            F.lit(False).alias("of_lines"), i.alias("pos"),
+            F.xxhash64(part).alias("h1"), F.xxhash64(F.lit(WINDOW_WORDS), part).alias("h2"))))
+    return F.when(F.size(words) >= WINDOW_WORDS, let(F.transform(words, lambda w: F.xxhash64(w)), windows)).otherwise(F.array())
+
+
+def without_words(text: Column, starts: Column) -> Column:
+    """``text`` without the 35 words from each of the ascending ``starts``; line feeds between them stay."""
+    def rest(words: Column) -> Column:
+        part = lambda at, n: F.array_join(F.slice(words, at + 1, F.greatest(n, F.lit(0))), "")
+        def after(at: Column, k: Column) -> Column:
+            n = F.coalesce(F.get(starts, k + 1), F.size(words)) - at
+            return F.concat(F.regexp_replace(part(at, F.least(n, F.lit(WINDOW_WORDS))), "[^\n]+", ""),
+                            part(at + WINDOW_WORDS, n - WINDOW_WORDS))
+        return F.concat(part(F.lit(0), F.get(starts, F.lit(0))), F.array_join(F.transform(starts, after), ""))
+    return F.when(F.size(starts) > 0, let(F.split(text, f"(?<=[{SPACE}])(?=[^{SPACE}])", -1), rest)).otherwise(text)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the text freed of repeated three-line passages.
+    """``docs`` with the text freed of repeated passages of three lines, or of 50 words and more.
 
-    Lines end at line feeds and are compared without outer spaces.  "First" is
-    by id, then by position.  Added columns, which replace any of the same name:
-    ``n_lines`` (before) and ``n_removed_lines``.
+    Lines end at line feeds and are compared without outer spaces; words are
+    compared whatever white space lies between them.  Up to 15 words at either
+    end of a repeated run of words can stay, and no run of fewer than 35 words
+    goes unless it fills three lines.  "First" is by id, then by position.
+    Added columns, which replace any of the same name: ``n_lines`` (before) and
+    ``n_removed_lines`` (lines of which no word is left).
 
-    Texts of fewer than three lines and null texts stay as they are, and so do
-    windows of blank lines.  Ids are taken to be unique: rows that repeat an id
-    lose the lines marked in any of them.  Rows with a null id are left alone.
+    Null texts stay as they are, and so do windows of blank lines.  Ids are taken
+    to be unique: rows that repeat an id lose what is marked in any of them.
+    Rows with a null id are left alone.
     """
     docs = without(docs, "n_lines", "n_removed_lines")
     lines = F.split(text_col, "\n", -1)
-    found = (docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), lines.alias("lines"))
-             .where(F.size("lines") >= WINDOW)
-             .select("id", F.posexplode(window_hashes(F.col("lines"))).alias("pos", "w")).where("w is not null")
-             .select("id", "pos", "w.h1", "w.h2"))
+    found = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.explode(F.concat(
+                 let(lines, line_windows), let(F.split(text_col, f"[{SPACE}]+", -1), word_windows))).alias("w"))
+             .select("id", "w.*"))
     repeated = (found.groupBy("h1", "h2").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"))
                 .where("n > 1"))
-    key, marks = free_name(docs, "marked_id"), free_name(docs, "marked_lines")
+    key, line_marks, word_marks, rest = (free_name(docs, name) for name in ("marked_id", "marked_lines", "marked_words", "rest"))
     marked = (found.join(repeated, ["h1", "h2"]).where("struct(id, pos) != first")
-              .groupBy("id").agg(F.collect_set("pos").alias("starts"))
-              .select(F.col("id").alias(key), F.array_distinct(F.flatten(F.transform(
-                  "starts", lambda p: F.sequence(p, p + WINDOW - 1)))).alias(marks)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(marks))
+              .groupBy("id").agg(F.collect_set(F.when(F.col("of_lines"), F.col("pos"))).alias("lines"),
+                                 F.collect_set(F.when(~F.col("of_lines"), F.col("pos"))).alias("words"))
+              .select(F.col("id").alias(key), F.flatten(F.transform(
+                  "lines", lambda p: F.sequence(p, p + WINDOW - 1))).alias(line_marks), F.sort_array("words").alias(word_marks)))
+
+    def kept_lines(before: Column, after: Column) -> Column:
+        """The lines left, where a line that lost its last word goes too."""
+        unmarked = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), F.col(line_marks))
+        left = F.filter(unmarked, lambda i: F.get(after, i).rlike(WORD) | ~F.get(before, i).rlike(WORD))
+        return F.transform(left, lambda i: F.get(after, i))
+    left = let(lines, lambda before: let(F.split(without_words(F.col(text_col), F.col(word_marks)), "\n", -1),
+                                         lambda after: kept_lines(before, after)))
     return (docs.join(marked, docs[id_col] == marked[key], "left")
+            .withColumn(rest, F.when(F.col(key).isNotNull(), left))
             .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-            .withColumn("n_removed_lines", F.coalesce(F.size(marks), F.lit(0)))
-            .withColumn(text_col, F.when(F.col(marks).isNull(), F.col(text_col)).otherwise(
-                F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")))
-            .drop(key, marks))
+            .withColumn("n_removed_lines", F.coalesce(F.col("n_lines") - F.size(rest), F.lit(0)))
+            .withColumn(text_col, F.coalesce(F.array_join(rest, "\n"), F.col(text_col)))
+            .drop(key, line_marks, word_marks, rest))

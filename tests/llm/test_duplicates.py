@@ -73,6 +73,26 @@ def test_repeated_lines_go_but_first_ones_stay(spark):
     assert found == {1: (docs[1], 0), 2: ("x\ny", 4), 3: ("a\nb", 0), 4: (None, 0), 5: ("", 0), 6: (docs[6], 0), 7: ("q", 4)}
 
 
+def test_repeated_words_inside_long_lines_go(spark):
+    # Made-up words; the passage lies inside one line, then over a line's end, with other text around it.
+    rng = random.Random(8)
+    own = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    for _ in range(5):
+        passage, a, b, c, d = own(60), own(30), own(20), own(9), own(40)
+        short = own(30)
+        docs = {1: " ".join(a + passage + b), 2: " ".join(c + passage + d), 3: " ".join([*d[:5], *passage[:20]]) + "\n" + " ".join(passage[20:] + a[:9]),
+                4: " ".join(passage), 5: " ".join(a[:8] + short), 6: " ".join(b[:8] + short)}
+        frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+        found = {r.doc_id: r.text for r in remove_repeated_lines(frame).collect()}
+        assert [found[k] for k in (1, 5, 6)] == [docs[k] for k in (1, 5, 6)]
+        for k, before, after in ((2, c, d), (3, d[:5], a[:9])):
+            words = found[k].split()
+            left = words[len(before):len(words) - len(after)]
+            assert words[:len(before)] == before and words[-len(after):] == after and len(left) <= 30
+            assert left == [w for w in passage if w in left]
+        assert found[3].count("\n") == 1 and len(found[4].split()) <= 30
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates, exact_duplicates, remove_repeated_lines):
