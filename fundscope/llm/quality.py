@@ -2,18 +2,20 @@
 
 A profile holds two histograms: characters by class, and the most common words
 of some languages.  Each language's reference is the sum of the profiles of
-all its documents that pass the plain rules.  A document is compared with every
-reference by Jensen-Shannon distance, and the nearest language counts, so the
-language column is needed for the references alone.
+all its documents that pass the plain rules.  A document is compared by
+Jensen-Shannon distance with the references of the languages in ``COMMON_WORDS``
+and with that of its own language, whose common words are counted in all its
+documents; the nearest reference counts.  Where a document's language has no
+reference, the plain rules alone decide.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.expressions import WORD, count_characters, let
-from fundscope.llm.tables import stored
+from fundscope.llm.tables import free_name, stored
 
 COMMON_WORDS = {
     "en": "the of and to in is that for it as with on by at this be are from was or".split(),
@@ -24,6 +26,9 @@ COMMON_WORDS = {
 WORDS = sorted(set().union(*COMMON_WORDS.values()))
 SYMBOLS = "#*$%&|<>"
 CLASSES = {"capitals": "A-Z", "digits": "0-9", "punctuation": ".,;:!?'\"()\\-"}
+N_COMMON_WORDS = 20
+# A language of fewer words has no reference: few documents differ from their own sum by chance.
+MIN_REFERENCE_WORDS = 5_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A profile needs this many words before its distances mean more than chance.
@@ -54,39 +59,67 @@ def repeated_window_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, covered).otherwise(0).cast("long")
 
 
-def document_profile(text: Column) -> Column:
-    """One struct with the counts of a text that the rules need."""
+def word_histogram(words: Column, listed: Column) -> Column:
+    """How often each of the ``listed`` words is in ``words``, which holds no others."""
+    found = F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
+    return let(found, lambda f: F.transform(listed, lambda w: (
+        (F.length(f) - F.length(F.replace(f, F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))) / (F.length(w) + 2)).cast("long")))
+
+
+def document_profile(text: Column, own_words: Column) -> Column:
+    """One struct with the counts of a text that the rules need; ``own_words`` are its language's, or null."""
     def counts(words: Column) -> Column:
         common = F.filter(words, lambda w: w.isin(WORDS))
-        found = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
-        histogram = let(found, lambda f: F.transform(F.array(*map(F.lit, WORDS)), lambda w: (
-            (F.length(f) - F.length(F.replace(f, F.concat(F.lit(" "), w, F.lit(" ")), F.lit("")))) / (F.length(w) + 2)).cast("long")))
+        histogram = word_histogram(common, F.array(*map(F.lit, WORDS)))
+        own = let(F.filter(words, lambda w: F.array_contains(own_words, w)), lambda found: F.concat(
+            word_histogram(found, own_words), F.array((F.size(words) - F.size(found)).cast("long"))))
         joined = F.array_join(words, "")
         return F.struct(
             F.size(words).cast("long").alias("n_words"), F.length(joined).cast("long").alias("word_chars"),
             repeated_window_words(words).alias("n_repeat_words"), F.size(common).cast("long").alias("n_common"),
-            (F.octet_length(joined) - F.length(joined)).cast("long").alias("non_ascii"), histogram.alias("words"))
+            (F.octet_length(joined) - F.length(joined)).cast("long").alias("non_ascii"), histogram.alias("words"),
+            F.when(own_words.isNotNull(), own).alias("own_words"))
     return let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), counts)
 
 
-def js_distance(p: Column, q: list[float]) -> Column:
+def js_distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance, from 0 to 1, of a histogram column from a fixed distribution."""
     total = F.aggregate(p, F.lit(0.0), lambda a, x: a + x)
     term = lambda a, m: F.when(a > 0, a * F.log2(a / m)).otherwise(0.0)
     def distance(n: Column) -> Column:
-        parts = F.zip_with(p, F.array(*map(F.lit, q)), lambda x, y: let((x / n + y) / 2, lambda m: term(x / n, m) + term(y, m)))
+        parts = F.zip_with(p, q, lambda x, y: let((x / n + y) / 2, lambda m: term(x / n, m) + term(y, m)))
         return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
     return F.when(total > 0, let(total, distance)).otherwise(1.0)
 
 
-def _references(profiles: DataFrame) -> list[dict[str, list[float]]]:
+def _common_words(texts: DataFrame) -> DataFrame:
+    """``lang`` and ``own_words``, its most frequent words of letters, for each language not in ``COMMON_WORDS``."""
+    counts = (texts.where(~F.col("lang").isin(*COMMON_WORDS))
+              .select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+              .where(F.col("word").rlike(r"^[\p{L}\p{M}]+$")).groupBy("lang", "word").agg(F.count("*").alias("n")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    return (counts.withColumn("rank", rank).where(F.col("rank") <= N_COMMON_WORDS)
+            .groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("own_words")))
+
+
+def _own_references(profiles: DataFrame) -> DataFrame:
+    """As ``_references``, a row for each language not in ``COMMON_WORDS`` that has enough words."""
+    def share(name: str, n: int) -> Column:
+        sums = F.filter(F.array(*[F.sum(F.get(name, F.lit(k))) for k in range(n)]), lambda x: x.isNotNull())
+        return let(sums, lambda a: F.transform(a, lambda x: (x + 1) / (F.aggregate(a, F.lit(0).cast("long"), lambda t, y: t + y) + F.size(a))))
+    return (profiles.where(F.col("own_words").isNotNull() & ~F.col("base_failed")).groupBy("lang")
+            .agg(share("classes", len(CLASSES) + 4).alias("own_classes_share"), share("own_words", N_COMMON_WORDS + 1).alias("own_words_share"),
+                 F.sum("n_words").alias("n_reference")).where(F.col("n_reference") >= MIN_REFERENCE_WORDS).drop("n_reference"))
+
+
+def _references(profiles: DataFrame) -> dict[str, dict[str, list[float]]]:
     """Per language, the distributions of its documents that pass the plain rules, add-one smoothed."""
     sums = [F.array(*[F.sum(F.get(name, F.lit(k))) for k in range(n)]).alias(name)
             for name, n in (("classes", len(CLASSES) + 4), ("words", len(WORDS) + 1))]
     # One row per language of COMMON_WORDS at most.
     rows = profiles.where(F.col("lang").isin(*COMMON_WORDS) & ~F.col("base_failed")).groupBy("lang").agg(*sums).orderBy("lang").collect()
     share = lambda counts: [(c + 1) / (sum(counts) + len(counts)) for c in counts]
-    return [{name: share(r[name]) for name in ("classes", "words")} for r in rows]
+    return {r["lang"]: {name: share(r[name]) for name in ("classes", "words")} for r in rows}
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -98,14 +131,17 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     twice or more), ``class_distance``, ``word_distance``, ``base_failed`` (fewer
     than 50 words, or over half of them repeated) and ``kept``.
 
-    Null, empty and blank texts have no words and fail.  Documents of null or
-    unlisted language are judged alike but enter no reference.  Without any
-    reference only the plain rules count.  Rows that repeat an id are judged each.
+    Null, empty and blank texts have no words and fail.  Documents of null
+    language, or of one without a reference, have distances of 0 and are judged by
+    the plain rules alone.  Rows that repeat an id are judged each.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
-    counted = docs.select(
-        F.col(id_col), F.col(lang_col).alias("lang"), document_profile(text).alias("p"), F.length(text).alias("n"),
+    own = free_name(docs, "own_words")
+    listed = stored(_common_words(docs.select(F.col(lang_col).alias("lang"), text.alias("text"))), "quality")
+    listed = listed.select(F.col("lang").alias(free_name(docs, "listed_lang")), F.col("own_words").alias(own))
+    counted = docs.join(F.broadcast(listed), docs[lang_col] == listed[listed.columns[0]], "left").select(
+        F.col(id_col), F.col(lang_col).alias("lang"), document_profile(text, F.col(own)).alias("p"), F.length(text).alias("n"),
         count_characters(text, SYMBOLS).alias("n_symbols"), let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
         *[count_characters(text, kept).alias(name) for name, kept in CLASSES.items()])
     rest = F.greatest(F.lit(0), F.col("p.word_chars") - F.col("n_symbols") - F.col("p.non_ascii") - sum(map(F.col, CLASSES), F.lit(0)))
@@ -113,14 +149,22 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         id_col, "lang", "p.n_words", "p.word_chars", "n_symbols", "n_dup_lines", "p.n_repeat_words",
         F.array(*CLASSES, "n_symbols", "p.non_ascii", F.col("n") - F.col("p.word_chars"), rest).alias("classes"),
         F.concat("p.words", F.array(F.col("p.n_words") - F.col("p.n_common"))).alias("words"),
-        ((F.col("p.n_words") < MIN_WORDS) | (100 * F.col("p.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("p.n_words"))).alias("base_failed")),
+        "p.own_words", ((F.col("p.n_words") < MIN_WORDS) | (100 * F.col("p.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("p.n_words"))).alias("base_failed")),
         "quality")
     references = _references(profiles)
-    nearest = lambda name: F.least(*[js_distance(F.col(name), r[name]) for r in references], F.lit(1.0)) if references else F.lit(0.0)
+    profiles = profiles.join(F.broadcast(stored(_own_references(profiles), "quality")), "lang", "left")
+    own_share = F.col("own_words_share")
+    judged = own_share.isNotNull() | F.coalesce(F.col("lang").isin(*references), F.lit(False))
+
+    def nearest(name: str, own_name: str) -> Column:
+        own = F.when(own_share.isNotNull(), js_distance(F.col(own_name), F.col(f"own_{name}_share")))
+        listed = [js_distance(F.col(name), F.array(*map(F.lit, r[name]))) for r in references.values()]
+        return F.when(judged, F.least(own, *listed, F.lit(1.0))).otherwise(0.0)
     far = (((F.col("n_words") >= MIN_WORDS_FOR_CLASSES) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
            | ((F.col("n_words") >= MIN_WORDS_FOR_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
-    return (profiles.withColumn("class_distance", nearest("classes")).withColumn("word_distance", nearest("words"))
-            .withColumn("kept", ~F.col("base_failed") & ~far).drop("classes", "words", "lang"))
+    return (profiles.withColumn("class_distance", nearest("classes", "classes")).withColumn("word_distance", nearest("words", "own_words"))
+            .withColumn("kept", ~F.col("base_failed") & ~far)
+            .drop("classes", "words", "own_words", "own_classes_share", "own_words_share", "lang"))
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", **columns: str) -> DataFrame:

@@ -43,6 +43,21 @@ def test_quality_counts_match_brute_force(spark):
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_quality_keeps_clean_texts_of_every_language(spark):
+    # Made-up Russian-like and Italian-like texts beside English-like ones, and junk of symbols labelled Russian.
+    rng = random.Random(5)
+    common = {"ru": "и в не на я что он с как это по но они к у ты из мы за вы", "it": "di e il la che in a per un è non sono si con da ma le i lo al",
+              "en": "the of and to in is that for it as with on by at this be are from was or"}
+    letters = {"ru": "абвгдежзиклмнопрст", "it": "abcdefgilmnoprst", "en": "abcdefghiklmnoprst"}
+    def text(lang, n):
+        long = lambda: "".join(rng.choices(letters[lang], k=7))
+        return " ".join(rng.choice(common[lang].split()) if rng.random() < 0.45 else long() for _ in range(n)) + "."
+    rows = [(text(lang, 180), lang) for lang in common for _ in range(40)]
+    rows += [(" ".join("".join(rng.choices("#$%&*|<>", k=6)) for _ in range(180)), "ru"), (text("ru", 180), None), (text("ru", 180), "bg")]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in judge_quality(frame).where("not kept").collect()] == [120]
+
+
 def test_personal_data_spans_and_redaction(spark):
     # All addresses and numbers are made up for the test.
     texts = ["mail a.b@c.example.com now", "ip 1.2.3.4 and 1.2.3.256", "card 4111 1111 1111 1111 or 4111111111111112",
