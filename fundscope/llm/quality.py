@@ -122,31 +122,21 @@ def _references(profiles: DataFrame) -> dict[str, dict[str, list[float]]]:
     return {r["lang"]: {name: share(r[name]) for name in ("classes", "words")} for r in rows}
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Every document's counts and verdict: one row per row of ``docs``, with its id and no other column of it.
-
-    ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (characters
-    of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier
-    line), ``n_repeat_words`` (words in three-word windows that the text holds
-    twice or more), ``class_distance``, ``word_distance``, ``base_failed`` (fewer
-    than 50 words, or over half of them repeated) and ``kept``.
-
-    Null, empty and blank texts have no words and fail.  Documents of null
-    language, or of one without a reference, have distances of 0 and are judged by
-    the plain rules alone.  Rows that repeat an id are judged each.
-    """
+def _judged(docs: DataFrame, columns: list[str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Every row's counts and verdict, beside a struct ``row`` of these ``columns`` of it."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
+    row = F.struct(*[docs[f"`{c}`"] for c in columns]).alias("row")
     own = free_name(docs, "own_words")
     listed = stored(_common_words(docs.select(F.col(lang_col).alias("lang"), text.alias("text"))), "quality")
     listed = listed.select(F.col("lang").alias(free_name(docs, "listed_lang")), F.col("own_words").alias(own))
     counted = docs.join(F.broadcast(listed), docs[lang_col] == listed[listed.columns[0]], "left").select(
-        F.col(id_col), F.col(lang_col).alias("lang"), document_profile(text, F.col(own)).alias("p"), F.length(text).alias("n"),
+        row, F.col(lang_col).alias("lang"), document_profile(text, F.col(own)).alias("p"), F.length(text).alias("n"),
         count_characters(text, SYMBOLS).alias("n_symbols"), let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
         *[count_characters(text, kept).alias(name) for name, kept in CLASSES.items()])
     rest = F.greatest(F.lit(0), F.col("p.word_chars") - F.col("n_symbols") - F.col("p.non_ascii") - sum(map(F.col, CLASSES), F.lit(0)))
     profiles = stored(counted.select(
-        id_col, "lang", "p.n_words", "p.word_chars", "n_symbols", "n_dup_lines", "p.n_repeat_words",
+        "row", "lang", "p.n_words", "p.word_chars", "n_symbols", "n_dup_lines", "p.n_repeat_words",
         F.array(*CLASSES, "n_symbols", "p.non_ascii", F.col("n") - F.col("p.word_chars"), rest).alias("classes"),
         F.concat("p.words", F.array(F.col("p.n_words") - F.col("p.n_common"))).alias("words"),
         "p.own_words", ((F.col("p.n_words") < MIN_WORDS) | (100 * F.col("p.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("p.n_words"))).alias("base_failed")),
@@ -167,10 +157,22 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .drop("classes", "words", "own_words", "own_classes_share", "own_words_share", "lang"))
 
 
-def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", **columns: str) -> DataFrame:
-    """The rows of ``docs`` whose document is kept by ``judge_quality``, with all their columns.
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Every document's counts and verdict: one row per row of ``docs``, with its id and no other column of it.
 
-    Rows that repeat an id stay when one of them is kept; rows with a null id go.
+    ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (characters
+    of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier
+    line), ``n_repeat_words`` (words in three-word windows that the text holds
+    twice or more), ``class_distance``, ``word_distance``, ``base_failed`` (fewer
+    than 50 words, or over half of them repeated) and ``kept``.
+
+    Null, empty and blank texts have no words and fail.  Documents of null
+    language, or of one without a reference, have distances of 0 and are judged by
+    the plain rules alone.  Rows that repeat an id are judged each.
     """
-    good = judge_quality(docs, id_col, **columns).where("kept").select(id_col)
-    return docs.join(good, id_col, "left_semi")
+    return _judged(docs, [id_col], text_col, lang_col).select("row.*", "*").drop("row")
+
+
+def keep_good_documents(docs: DataFrame, **columns: str) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns; each row is judged by itself."""
+    return _judged(docs, docs.columns, **columns).where("kept").select("row.*")

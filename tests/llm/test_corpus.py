@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fundscope.llm.language import identify_languages, learn_languages
 from fundscope.llm.personal_data import described, estimate_votes, find_personal_data, redact_personal_data
-from fundscope.llm.quality import judge_quality
+from fundscope.llm.quality import judge_quality, keep_good_documents
 from fundscope.llm.sharding import rebalanced, shard_records
 from fundscope.llm.tables import read_table
 
@@ -58,6 +58,14 @@ def test_quality_keeps_clean_texts_of_every_language(spark):
     assert [r.doc_id for r in judge_quality(frame).where("not kept").collect()] == [120]
 
 
+def test_good_rows_stay_whatever_their_ids(spark):
+    good = " ".join(f"w{k}" for k in range(60))
+    frame = spark.createDataFrame([(None, good), (1, good), (1, "junk"), (None, "junk")], "doc_id long, text string").withColumn("lang", F.lit("xx"))
+    kept = keep_good_documents(frame)
+    assert kept.columns == frame.columns
+    assert sorted(kept.collect(), key=str) == sorted(frame.where("text != 'junk'").collect(), key=str)
+
+
 def test_personal_data_spans_and_redaction(spark):
     # All addresses and numbers are made up for the test.
     texts = ["mail a.b@c.example.com now", "ip 1.2.3.4 and 1.2.3.256", "card 4111 1111 1111 1111 or 4111111111111112",
