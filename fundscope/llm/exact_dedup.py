@@ -9,7 +9,7 @@ and salt to any reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.tables import free_name, without
@@ -31,9 +31,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     same name: ``keep_id``, ``group_size`` (rows with this text), ``kept`` and
     ``text_sha256`` (of the text without white space).
 
-    A null text counts as empty, and all empty or blank texts are equal.  Rows
-    that repeat an id are counted each and share one fate.  A row with a null id
-    stands for a text only where no row of that text has an id.
+    Exactly one row of each text is ``kept``, also where several have the id
+    ``keep_id`` or none has an id.  A null text counts as empty, and all empty or
+    blank texts are equal.  A row with a null id stands for a text only where no
+    row of that text has an id.
     """
     docs = without(docs, "keep_id", "group_size", "kept", "text_sha256")
     digest = F.sha2(normalised(F.col(text_col)), 256)
@@ -45,6 +46,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     salted = rows.groupBy("digest", "content", "salt").agg(F.min("row").alias("row"), F.count("*").alias("n"))
     winners = (salted.groupBy("digest", "content").agg(F.min("row").alias("row"), F.sum("n").alias("group_size"))
                .select("digest", F.col("row.id").alias("keep_id"), "group_size"))
-    key = free_name(docs, "text_sha256")
-    return (docs.withColumn(key, digest).join(winners.withColumnRenamed("digest", key), key)
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))
+    key, size, turn = "text_sha256", free_name(docs, "text_size"), free_name(docs, "turn")
+    # A key of its own, so that the copies of one text are dealt out by id and not left where the join put them.
+    same_id = Window.partitionBy(F.struct(key, F.col(id_col))).orderBy(F.desc(size))
+    return (docs.withColumn(key, digest).withColumn(size, F.coalesce(F.length(text_col), F.lit(0)))
+            .join(winners.withColumnRenamed("digest", key), key)
+            .withColumn(turn, F.row_number().over(same_id))
+            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")) & (F.col(turn) == 1))
+            .drop(size, turn))

@@ -66,6 +66,14 @@ def test_exact_duplicates_match_brute_force(spark, texts):
     assert all(r.kept == (r.keep_id == r.doc_id) for r in found)
 
 
+def test_one_row_of_each_text_stays_when_ids_repeat(spark, texts):
+    once = rows(spark, texts)
+    nameless = spark.createDataFrame([(None, "no id", "x", "y")] * 3, SCHEMA)
+    found = exact_duplicates(once.union(once).union(nameless)).where("kept")
+    want = [r.doc_id for r in exact_duplicates(once).where("kept").collect()] + [None]
+    assert sorted((r.doc_id for r in found.collect()), key=str) == sorted(want, key=str)
+
+
 def test_repeated_lines_go_but_first_ones_stay(spark):
     docs = {1: "a\nb\nc\nd", 2: "x\na\nb\nc\nd\ny", 3: "a\nb", 4: None, 5: "", 6: "\n\n\n\n", 7: "q\nq\nq\nq\nq"}
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
