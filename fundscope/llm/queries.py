@@ -13,10 +13,12 @@ from fundscope.llm.language import identify_languages, learn_languages
 from fundscope.llm.line_dedup import remove_repeated_lines
 from fundscope.llm.near_dedup import near_duplicates
 from fundscope.llm.packing import pack_documents
+from fundscope.llm.periodic_runs import find_periodic_runs
 from fundscope.llm.personal_data import KINDS, described, find_personal_data
 from fundscope.llm.quality import judge_quality
 from fundscope.llm.sharding import shard_records
-from fundscope.llm.tables import read_table
+from fundscope.llm.simhash_dedup import simhash_groups, with_fingerprints
+from fundscope.llm.tables import read_table, stored
 from fundscope.session import output_root
 
 SHARDS = 40
@@ -33,6 +35,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "n_shingles", "component_id", "kept"))
 
 
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's 64-bit fingerprint and its group of documents with nearly the same one."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    printed = stored(with_fingerprints(docs, width=4).drop("text"), "simhash_dedup")
+    return simhash_groups(printed).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the one kept of all texts equal to its own but for white space."""
     return (exact_duplicates(read_table(spark, tables_dir, "documents"))
@@ -89,3 +99,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)],
                         F.sha2(described(F.col("base_spans")), 256).alias("base_sha256"),
                         described(F.col("personal_spans")).alias("spans"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one repeated most often, and digests of all runs and of the text without them."""
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    run = "struct<start:long,length:long,period:long>"
+    # Whole numbers decide which run repeats most; of equal ones the first stays.
+    most = F.reduce("runs", F.lit(None).cast(run), lambda best, r: F.when(
+        best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return (found.withColumn("most", most)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed_text", 256).alias("collapsed_sha256")))
