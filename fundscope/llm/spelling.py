@@ -24,8 +24,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.llm.expressions import let
@@ -66,44 +67,68 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def gram_places(words: DataFrame, frequent: int) -> DataFrame:
-    """``word, grams``: per place of the ring the chosen gram as ``rows`` (places with that gram), ``gram``, ``place``, ``size``."""
-    ring = F.split(F.concat("word", F.lit(MARK), F.substring("word", 1, LONGEST - 1)), "")
-    cuts = let(ring, lambda c: F.transform(F.sequence(F.lit(0), F.length("word")), lambda i: F.concat(*[F.get(c, i + k) for k in range(LONGEST)])))
+    """``word, grams``: for each place of the ring the chosen gram, as structs ``rows`` (places with it), ``gram``, ``place``, ``size``.
+
+    Grams are numbers with eight bits a letter, so that joins sort and compare numbers.
+    """
+    ring = F.transform(F.split(F.concat("word", F.lit(MARK), F.substring("word", 1, LONGEST - 1)), ""), lambda c: F.ascii(c).cast("long"))
+    cut = lambda codes, i: sum((F.get(codes, i + k) * F.lit(1 << 8 * (LONGEST - 1 - k)) for k in range(1, LONGEST)), F.get(codes, i) * F.lit(1 << 8 * (LONGEST - 1)))
+    cuts = let(ring, lambda codes: F.transform(F.sequence(F.lit(0), F.length("word")), lambda i: cut(codes, i)))
     cuts = stored(words.select("word", F.posexplode(cuts).alias("place", "longest")), "spelling")
     # Distinct longest grams are few beside their places, so each is looked up once.
+    gram = F.expr(f"shiftright(longest, 8 * ({LONGEST} - size))")
     kinds = (cuts.groupBy("longest").agg(F.count("*").alias("rows"))
-             .select("longest", "rows", F.explode(F.sequence(F.lit(SHORTEST), F.lit(LONGEST))).alias("size"))
-             .withColumn("gram", F.substring("longest", F.lit(1), F.col("size"))))
+             .select("longest", "rows", F.explode(F.sequence(F.lit(SHORTEST), F.lit(LONGEST))).alias("size")).withColumn("gram", gram))
     counts = kinds.groupBy("gram").agg(F.sum("rows").alias("rows"))
+    # One number holds the size and, below it, the count, so that the shortest comes from a plain minimum.
+    best = F.min(F.shiftleft(F.col("size").cast("long"), 48) + F.col("rows"))
     chosen = (kinds.drop("rows").join(counts, "gram").where((F.col("rows") <= frequent) | (F.col("size") == LONGEST))
-              .groupBy("longest").agg(F.min(F.struct("size", "rows", "gram")).alias("best")).select("longest", "best.*"))
+              .groupBy("longest").agg(best.alias("best"))
+              .select("longest", F.shiftright("best", 48).cast("int").alias("size"), F.col("best").bitwiseAND((1 << 48) - 1).alias("rows"))
+              .withColumn("gram", gram))
     return cuts.join(chosen, "longest").groupBy("word").agg(F.collect_list(F.struct("rows", "gram", "place", "size")).alias("grams"))
 
 
-def most_affected(grams: Column) -> Column:
-    """The most grams of a word that hold any one of its letters."""
-    def widest(sizes: Column) -> Column:
-        n = F.size(sizes)
-        holding = lambda i: sum(((F.get(sizes, (i - k + n) % n) > k).cast("int") for k in range(SHORTEST, LONGEST)),
-                                F.lit(SHORTEST))
-        return F.array_max(F.transform(F.sequence(F.lit(0), n - 2), holding))
-    in_place = F.sort_array(F.transform(grams, lambda g: F.struct(g["place"], g["size"])))
-    return let(F.transform(in_place, lambda g: g["size"]), widest)
+def affected_grams(places: pa.ListArray, sizes: pa.ListArray) -> np.ndarray:
+    """For each word, given its grams' places and sizes, the most grams that hold any one of its letters."""
+    ring = places.value_lengths().to_numpy(zero_copy_only=False)
+    starts = np.cumsum(ring) - ring
+    first, n = np.repeat(starts, ring), np.repeat(ring, ring)
+    place, size = places.flatten().to_numpy(), np.empty(len(first), np.int32)
+    size[first + place] = sizes.flatten().to_numpy()
+    at = np.arange(len(first)) - first
+    holding = sum((size[first + (at - k) % n] > k).astype(np.int32) for k in range(LONGEST))
+    holding[starts + ring - 1] = 0  # The mark is no letter.
+    return np.maximum.reduceat(holding, starts) if len(ring) else holding
+
+
+def letter_bits(words: pa.StringArray) -> np.ndarray:
+    """For each word, which may not be empty, one bit of 64 for each letter that it holds."""
+    words = [w.encode("latin-1") for w in words.to_pylist()]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    bits = np.int64(1) << (np.frombuffer(b"".join(words), np.uint8) & 63).astype(np.int64)
+    return np.bitwise_or.reduceat(bits, np.cumsum(sizes) - sizes) if len(words) else bits
 
 
 def near_words(words: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``word, near``: every two of the distinct words, of five letters or more, that are one edit apart, both ways round."""
-    listed = gram_places(words, frequent)
-    first = F.slice(F.sort_array("grams"), F.lit(1), most_affected(F.col("grams")) + 1)
-    index = stored(listed.select("word", F.length("word").alias("letters"), F.explode(first).alias("g"))
-                   .select("word", "letters", "g.gram", "g.place"), "spelling")
-    # The shorter word, or the first of two equally long ones, looks in its gram's place and one place on either side.
-    probes = index.select(F.col("word").alias("near"), F.col("letters").alias("near_letters"), "gram",
-                          F.explode(F.array(F.col("place") - 1, F.col("place"), F.col("place") + 1)).alias("place"))
-    longer = F.col("near_letters") - F.col("letters")
-    pairs = (index.join(probes, ["gram", "place"])
-             .where((longer == 1) | ((longer == 0) & (F.col("word") < F.col("near"))))
-             .where(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct())
+    @F.arrow_udf("struct<bound:int,bits:long>")
+    def measure(words: pa.Array, places: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(affected_grams(places, sizes), pa.int32()), pa.array(letter_bits(words), pa.int64())],
+                                          ["bound", "bits"])
+    listed = gram_places(words, frequent).withColumn("m", measure("word", "grams.place", "grams.size"))
+    first = F.slice(F.sort_array("grams"), F.lit(1), F.col("m.bound") + 1)
+    index = stored(listed.select("word", F.length("word").alias("letters"), "m.bits", F.explode(first).alias("g"))
+                   .select("word", "letters", "bits", "g.gram", "g.place"), "spelling")
+    # Behind an added letter, grams of the longer word stand one place further on.
+    spot = lambda shorter, before: F.xxhash64("gram", F.col("letters") - shorter, F.col("place") - before)
+    probes = index.select(F.col("word").alias("near"), F.col("letters").alias("near_letters"), F.col("bits").alias("near_bits"),
+                          F.explode(F.array(spot(0, 0), spot(1, 0), spot(1, 1))).alias("spot"))
+    # One edit takes away one kind of letter at most, and adds one at most.
+    alike = F.bit_count(F.col("bits").bitwiseXOR(F.col("near_bits"))) <= 2
+    pairs = (index.withColumn("spot", spot(0, 0)).join(probes, "spot")
+             .where((F.col("near_letters") > F.col("letters")) | (F.col("word") < F.col("near")))
+             .where(alike & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct())
     pairs = stored(pairs, "spelling")
     return pairs.union(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
