@@ -22,6 +22,35 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\x0c\r", "")
 
 
+def _kept_ids(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``digest, keep_id, group_size`` of every text, whatever its white space."""
+    rows = docs.select(
+        F.sha2(normalised(F.col(text_col)), 256).alias("digest"), normalised(F.col(text_col)).alias("content"),
+        F.struct(F.coalesce(-F.length(text_col), F.lit(0)).alias("shorter"),
+                 F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id")).alias("row"),
+        F.pmod(F.xxhash64(id_col), F.lit(SALTS)).alias("salt"))
+    salted = rows.groupBy("digest", "content", "salt").agg(F.min("row").alias("row"), F.count("*").alias("n"))
+    return (salted.groupBy("digest", "content").agg(F.min("row").alias("row"), F.sum("n").alias("group_size"))
+            .select("digest", F.col("row.id").alias("keep_id"), "group_size"))
+
+
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each text, the one that ``exact_duplicates`` keeps.
+
+    Whole rows travel once, dealt by text and id together, so that the copies of
+    a frequent text spread over all tasks and only the id that stays finds a
+    partner.
+    """
+    copy, size, turn = free_name(docs, "copy"), free_name(docs, "text_size"), free_name(docs, "turn")
+    key = lambda digest, id_: F.concat_ws(":", digest, id_.cast("string"))
+    kept = _kept_ids(docs, id_col, text_col).select(key(F.col("digest"), F.col("keep_id")).alias(copy))
+    return (docs.withColumn(copy, key(F.sha2(normalised(F.col(text_col)), 256), F.col(id_col)))
+            .withColumn(size, F.coalesce(F.length(text_col), F.lit(0)))
+            .join(kept, copy, "left_semi")
+            .withColumn(turn, F.row_number().over(Window.partitionBy(copy).orderBy(F.desc(size))))
+            .where(F.col(turn) == 1).select(docs.columns))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with the row that stands for its text.
 
@@ -38,14 +67,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     docs = without(docs, "keep_id", "group_size", "kept", "text_sha256")
     digest = F.sha2(normalised(F.col(text_col)), 256)
-    rows = docs.select(
-        digest.alias("digest"), normalised(F.col(text_col)).alias("content"),
-        F.struct(F.coalesce(-F.length(text_col), F.lit(0)).alias("shorter"),
-                 F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id")).alias("row"),
-        F.pmod(F.xxhash64(id_col), F.lit(SALTS)).alias("salt"))
-    salted = rows.groupBy("digest", "content", "salt").agg(F.min("row").alias("row"), F.count("*").alias("n"))
-    winners = (salted.groupBy("digest", "content").agg(F.min("row").alias("row"), F.sum("n").alias("group_size"))
-               .select("digest", F.col("row.id").alias("keep_id"), "group_size"))
+    winners = _kept_ids(docs, id_col, text_col)
     key, size, turn = "text_sha256", free_name(docs, "text_size"), free_name(docs, "turn")
     # A key of its own, so that the copies of one text are dealt out by id and not left where the join put them.
     same_id = Window.partitionBy(F.struct(key, F.col(id_col))).orderBy(F.desc(size))

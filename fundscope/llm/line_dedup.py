@@ -1,107 +1,201 @@
-"""Removes passages that repeat across the corpus, by windows of lines and of words.
-
-Every run of three lines is hashed, windows that overlap included.  Passages
-that lie inside long lines, or begin and end inside them, are found by windows
-of 35 words.  Those start where a word's hash is the smallest of 16 neighbours,
-which depends on the words alone, so copies of a passage are cut alike wherever
-they stand: any 50 words that repeat hold such a window.
-
-The first occurrence of a window anywhere in the corpus stays; each later one
-marks its lines or words, and what is marked in a document is merged and
-removed.  It always has an equal earlier in the corpus, so nothing disappears
-from all documents.
+"""Removes passages that repeat across the corpus, by overlapping windows of three lines.
+
+Every run of three lines is hashed, windows that overlap included, and so is
+every run of three phrases, which serve as the lines of text that has long ones
+or breaks them elsewhere.  A phrase ends at a word whose hash is the smallest of
+seven neighbours, so the words alone decide and copies of a passage are cut
+alike wherever they stand.
+
+The first occurrence of a window anywhere in the corpus stays whole.  The
+windows that repeat it cover their positions, and covered positions that touch
+are merged: three lines, or more than 30 words, go.  So whatever is removed has
+an equal earlier in the corpus.
+
+Hashes are computed with numpy over whole batches; Spark counts them, finds the
+repeated ones and brings the marks back to their documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
-from fundscope.llm.expressions import WORD, let
-from fundscope.llm.tables import free_name, without
+from fundscope.llm.shingles import base_powers, mix, text_slices, word_hashes
+from fundscope.llm.tables import free_name, stored, without
 
 WINDOW = 3
-WINDOW_WORDS = 35
-NEIGHBOURS = 16
-SPACE = r"\x20\x09-\x0D"
-
-
-def line_windows(lines: Column) -> Column:
-    """Start and two 64-bit hashes of every three trimmed lines that are not all blank."""
-    def one(i: Column) -> Column:
-        part = [F.trim(F.get(lines, i + k)) for k in range(WINDOW)]
-        return F.when(F.concat(*part) != "", F.struct(
-            F.lit(True).alias("of_lines"), i.alias("pos"),
-            F.xxhash64(*part).alias("h1"), F.xxhash64(F.lit(WINDOW), *reversed(part)).alias("h2")))
-    found = F.transform(F.sequence(F.lit(0), F.size(lines) - WINDOW), one)
-    return F.when(F.size(lines) >= WINDOW, F.filter(found, lambda w: w.isNotNull())).otherwise(F.array())
-
-
-def word_windows(words: Column) -> Column:
-    """Start and two 64-bit hashes of 35 words from each word whose hash is the smallest of 16 neighbours."""
-    def windows(hashes: Column) -> Column:
-        last = F.size(hashes) - WINDOW_WORDS
-        # Half of each word's hash, with its position in the other half.
-        smallest = let(F.transform(hashes, lambda h, i: F.shiftleft(h, 32) + i), lambda keys: F.array_distinct(
-            F.transform(F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(keys, i + 1, NEIGHBOURS)))))
-        starts = F.filter(F.transform(smallest, lambda k: k.bitwiseAND((1 << 32) - 1).cast("int")), lambda i: i <= last)
-        return F.transform(starts, lambda i: let(F.slice(hashes, i + 1, WINDOW_WORDS), lambda part: F.struct(
-            F.lit(False).alias("of_lines"), i.alias("pos"),
-            F.xxhash64(part).alias("h1"), F.xxhash64(F.lit(WINDOW_WORDS), part).alias("h2"))))
-    return F.when(F.size(words) >= WINDOW_WORDS, let(F.transform(words, lambda w: F.xxhash64(w)), windows)).otherwise(F.array())
-
-
-def without_words(text: Column, starts: Column) -> Column:
-    """``text`` without the 35 words from each of the ascending ``starts``; line feeds between them stay."""
-    def rest(words: Column) -> Column:
-        part = lambda at, n: F.array_join(F.slice(words, at + 1, F.greatest(n, F.lit(0))), "")
-        def after(at: Column, k: Column) -> Column:
-            n = F.coalesce(F.get(starts, k + 1), F.size(words)) - at
-            return F.concat(F.regexp_replace(part(at, F.least(n, F.lit(WINDOW_WORDS))), "[^\n]+", ""),
-                            part(at + WINDOW_WORDS, n - WINDOW_WORDS))
-        return F.concat(part(F.lit(0), F.get(starts, F.lit(0))), F.array_join(F.transform(starts, after), ""))
-    return F.when(F.size(starts) > 0, let(F.split(text, f"(?<=[{SPACE}])(?=[^{SPACE}])", -1), rest)).otherwise(text)
+# A phrase ends at the smallest of this many words on either side.
+REACH = 3
+# Repeated phrases of no more words stay.
+FEW_WORDS = 30
+
+
+def passage_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All windows of some texts: their row, place, hash, and first and last (exclusive) word.
+
+    Places are even for lines and odd for phrases; half of a place numbers the
+    window's first line or phrase in its text.  Also returns the words' starts.
+    """
+    words, starts, _ = word_hashes(data, offsets, fold=False)
+    n, rows = len(words), np.searchsorted(starts, offsets)
+    up, down = base_powers(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * up[:n], out=sums[1:])
+    spans = lambda a, b: mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
+
+    ends = np.ones(n, bool)
+    for k in range(1, REACH + 1):
+        ends[k:] &= words[k:] <= words[:-k]
+        ends[:-k] &= words[:-k] <= words[k:]
+    own = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    at = np.arange(n)
+    # Near the ends of a text, words of others would decide.
+    ends &= (at - rows[own] >= REACH) & (rows[own + 1] - at > REACH)
+    breaks = [np.flatnonzero(data == 10), np.flatnonzero(ends) + 1]
+    line_row = np.searchsorted(offsets, breaks[0], "right") - 1
+    found = []
+    for kind, (cuts, row) in enumerate([(np.searchsorted(starts, breaks[0]), line_row), (breaks[1], own[breaks[1] - 1])]):
+        # Each text's first piece starts with the text.
+        first = np.concatenate([rows[:-1], cuts])
+        row = np.concatenate([np.arange(len(rows) - 1), row])
+        order = np.argsort(row, kind="stable")
+        first, row = first[order], row[order]
+        last = np.append(first[1:], n)
+        turn = np.append(row[1:] != row[:-1], True)
+        last[turn] = rows[row[turn] + 1]
+        piece = np.arange(len(row)) - np.searchsorted(row, row)
+        k = np.flatnonzero(row[WINDOW - 1:] == row[:len(row) - WINDOW + 1]) if len(row) >= WINDOW else np.zeros(0, np.int64)
+        k = k[last[k + WINDOW - 1] > first[k]]
+        hashes = np.full(len(k), kind, np.uint64)
+        for step in range(WINDOW):
+            hashes = mix(hashes * np.uint64(31) + spans(first[k + step], last[k + step]))
+        found.append((row[k], 2 * piece[k] + kind, hashes, first[k], last[k + WINDOW - 1]))
+    return (*(np.concatenate(c) for c in zip(*found, strict=True)), starts)
+
+
+def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column(1)):
+            row, place, h, *_ = passage_windows(data, offsets)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + row)), pa.array(place, pa.int32()), pa.array(h.view(np.int64))],
+                                             ["id", "place", "h"])
+
+
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges that touch or overlap made one, in order."""
+    whole: list[tuple[int, int]] = []
+    for a, b in sorted(ranges):
+        if whole and a <= whole[-1][1]:
+            whole[-1] = whole[-1][0], max(b, whole[-1][1])
+        else:
+            whole.append((a, b))
+    return whole
+
+
+def minus(ranges: list[tuple[int, int]], others: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What merged ``others`` leave of merged ``ranges``."""
+    left, k = [], 0
+    for a, b in ranges:
+        while k < len(others) and others[k][1] <= a:
+            k += 1
+        j = k
+        while j < len(others) and others[j][0] < b:
+            if others[j][0] > a:
+                left.append((a, others[j][0]))
+            a, j = max(a, others[j][1]), j + 1
+        if a < b:
+            left.append((a, b))
+    return left
+
+
+def without_marked(text: bytes, starts: np.ndarray, phrases: list[list[tuple[int, int]]], lines: list[set[int]]) -> str:
+    """``text``, whose words begin at ``starts``, without the words and lines that repeat.
+
+    ``phrases`` holds the ranges of words that windows cover, and ``lines`` the
+    numbers of lines: first those that come again, then those of first occurrences.
+    """
+    gone = minus([r for r in merged(phrases[0]) if r[1] - r[0] > FEW_WORDS], merged(phrases[1]))
+    parts, at = [], 0
+    for a, b in gone:
+        start, end = int(starts[a]), int(starts[b]) if b < len(starts) else len(text)
+        parts += [text[at:start], re.sub(rb"[^\n]+", b"", text[start:end])]
+        at = end
+    before, after = text.split(b"\n"), b"".join([*parts, text[at:]]).split(b"\n")
+    # A line that lost its last word goes too.
+    return b"\n".join([new for k, (old, new) in enumerate(zip(before, after, strict=True))
+                       if k not in lines[0] - lines[1] and (new.strip() or not old.strip())]).decode()
+
+
+def _clean(texts: pa.Array, marks: pa.ListArray) -> pa.Array:
+    """The marked texts without their repeats; null for unmarked ones.  Marks of another text are passed over."""
+    cleaned: list[str | None] = [None] * len(texts)
+    for begin, data, offsets in text_slices(texts):
+        row, place, h, first, last, starts = passage_windows(data, offsets)
+        key = (row << 32) + place
+        order = np.argsort(key)
+        own = marks.slice(begin, len(offsets) - 1)
+        sizes, flat = own.value_lengths().fill_null(0).to_numpy(), own.flatten()
+        if not len(flat):
+            continue
+        column = lambda name: flat.field(name).to_numpy(zero_copy_only=False)
+        wanted = (np.repeat(np.arange(len(sizes)), sizes) << 32) + column("place")
+        at = order[np.minimum(np.searchsorted(key, wanted, sorter=order), len(order) - 1)] if len(order) else order
+        mine = (key[at] == wanted) & (h.view(np.int64)[at] == column("h")) if len(order) else np.zeros(0, bool)
+        ranges: dict[int, tuple] = {}
+        for k, again in zip(at[mine].tolist(), column("again")[mine].tolist(), strict=True) if len(order) else ():
+            phrases, lines = ranges.setdefault(int(row[k]), ([[], []], [set(), set()]))
+            if place[k] % 2:
+                phrases[not again].append((int(first[k]), int(last[k])))
+            else:
+                lines[not again].update(range(place[k] // 2, place[k] // 2 + WINDOW))
+        bounds = np.searchsorted(starts, offsets)
+        for r, (phrases, lines) in ranges.items():
+            a, b = int(offsets[r]), int(offsets[r + 1])
+            word = int(bounds[r])
+            phrases = [[(x - word, y - word) for x, y in side] for side in phrases]
+            cleaned[begin + r] = without_marked(data[a:b].tobytes(), starts[word:bounds[r + 1]] - a, phrases, lines)
+    return pa.array(cleaned, pa.string())
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the text freed of repeated passages of three lines, or of 50 words and more.
 
-    Lines end at line feeds and are compared without outer spaces; words are
-    compared whatever white space lies between them.  Up to 15 words at either
-    end of a repeated run of words can stay, and no run of fewer than 35 words
-    goes unless it fills three lines.  "First" is by id, then by position.
-    Added columns, which replace any of the same name: ``n_lines`` (before) and
-    ``n_removed_lines`` (lines of which no word is left).
+    Lines end at line feeds; lines and phrases are compared by their words.  A
+    few words at either end of a repeated run of words can stay, and no run of 30
+    words or fewer goes unless it fills three lines.  "First" is by id, then by
+    position.  Added columns, which replace any of the same name: ``n_lines``
+    (before) and ``n_removed_lines``.
 
-    Null texts stay as they are, and so do windows of blank lines.  Ids are taken
-    to be unique: rows that repeat an id lose what is marked in any of them.
-    Rows with a null id are left alone.
+    Null texts stay as they are, and so do windows of blank lines.  Rows that
+    repeat an id each lose only what their own text repeats; those with equal
+    texts count as one document.  Rows with a null id are left alone.
     """
     docs = without(docs, "n_lines", "n_removed_lines")
-    lines = F.split(text_col, "\n", -1)
+    schema = StructType().add("id", docs.schema[id_col].dataType).add("place", IntegerType()).add("h", LongType())
     found = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-             .select(F.col(id_col).alias("id"), F.explode(F.concat(
-                 let(lines, line_windows), let(F.split(text_col, f"[{SPACE}]+", -1), word_windows))).alias("w"))
-             .select("id", "w.*"))
-    repeated = (found.groupBy("h1", "h2").agg(F.min(F.struct("id", "pos")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1"))
-    key, line_marks, word_marks, rest = (free_name(docs, name) for name in ("marked_id", "marked_lines", "marked_words", "rest"))
-    marked = (found.join(repeated, ["h1", "h2"]).where("struct(id, pos) != first")
-              .groupBy("id").agg(F.collect_set(F.when(F.col("of_lines"), F.col("pos"))).alias("lines"),
-                                 F.collect_set(F.when(~F.col("of_lines"), F.col("pos"))).alias("words"))
-              .select(F.col("id").alias(key), F.flatten(F.transform(
-                  "lines", lambda p: F.sequence(p, p + WINDOW - 1))).alias(line_marks), F.sort_array("words").alias(word_marks)))
-
-    def kept_lines(before: Column, after: Column) -> Column:
-        """The lines left, where a line that lost its last word goes too."""
-        unmarked = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), F.col(line_marks))
-        left = F.filter(unmarked, lambda i: F.get(after, i).rlike(WORD) | ~F.get(before, i).rlike(WORD))
-        return F.transform(left, lambda i: F.get(after, i))
-    left = let(lines, lambda before: let(F.split(without_words(F.col(text_col), F.col(word_marks)), "\n", -1),
-                                         lambda after: kept_lines(before, after)))
+             .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(_all_windows, schema))
+    repeated = stored(found.groupBy("h").count().where("count > 1").select("h"), "line_dedup")
+    hits = stored(found.join(repeated, "h"), "line_dedup")
+    first = hits.groupBy("h").agg(F.min(F.struct("id", "place")).alias("first"))
+    key, marks, left = (free_name(docs, name) for name in ("marked_id", "marks", "left"))
+    marked = (hits.join(first, "h").groupBy(F.col("id").alias(key))
+              .agg(F.collect_set(F.struct("place", "h", (F.struct("id", "place") != F.col("first")).alias("again"))).alias(marks))
+              .where(F.exists(marks, lambda m: m["again"])))
+
+    @F.arrow_udf("string")
+    def cleaned(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        return _clean(texts, marks)
+
+    lines = lambda text: F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
     return (docs.join(marked, docs[id_col] == marked[key], "left")
-            .withColumn(rest, F.when(F.col(key).isNotNull(), left))
-            .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-            .withColumn("n_removed_lines", F.coalesce(F.col("n_lines") - F.size(rest), F.lit(0)))
-            .withColumn(text_col, F.coalesce(F.array_join(rest, "\n"), F.col(text_col)))
-            .drop(key, line_marks, word_marks, rest))
+            .withColumn(left, cleaned(F.when(F.col(key).isNotNull(), F.col(text_col)), F.col(marks)))
+            .withColumn("n_lines", lines(F.col(text_col)))
+            .withColumn("n_removed_lines", F.when(F.col(left).isNull(), 0).when(F.col(left) == "", F.col("n_lines"))
+                        .otherwise(F.col("n_lines") - lines(F.col(left))))
+            .withColumn(text_col, F.coalesce(left, text_col)).drop(key, marks, left))

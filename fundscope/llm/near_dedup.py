@@ -62,11 +62,11 @@ def _signatures(width: int):
                 full = [s for s in sets if len(s)]
                 keys = iter(band_keys(full) if full else [])
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0),
+                    part.column(0), part.column(2),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ], ["id", "n_shingles", "set_key", "bands"])
+                ], ["id", "doc", "n_shingles", "set_key", "bands"])
     return run
 
 
@@ -142,15 +142,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Null, empty and blank texts have an empty set and are linked with nothing.
     Texts of fewer words than ``width`` are linked when their words are equal.
-    Rows that repeat an id are one document.  A row with a null id is linked
-    with nothing, keeps a null ``component_id`` and is kept.  Ids are longs.
+    Rows that repeat an id each have their own text's group.  A row with a null
+    id is linked with nothing, keeps a null ``component_id`` and is kept.  Ids
+    are longs.
     """
     docs = without(docs, "n_shingles", "component_id", "kept")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    # Inside, a document goes by a hash of its id and text, so that ids may repeat.
+    own_key = F.when(F.col(id_col).isNotNull(), F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string")))
+    texts = docs.select(own_key.alias("id"), F.col(text_col).cast("string").alias("text"), F.col(id_col).cast("long").alias("doc"))
     signed = stored(texts.where("id is not null").mapInArrow(
-        _signatures(width), "id long, n_shingles long, set_key binary, bands array<long>"), "near_dedup")
+        _signatures(width), "id long, doc long, n_shingles long, set_key binary, bands array<long>"), "near_dedup")
+    texts = texts.drop("doc")
     classes = (signed.where("set_key is not null").groupBy("set_key")
-               .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("c")).select("set_key", "c.*"))
+               .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("c"), F.min("doc").alias("doc")).select("set_key", "doc", "c.*"))
     classes = stored(classes, "near_dedup")
 
     banded = classes.select("id", F.explode("bands").alias("bucket"))
@@ -172,12 +176,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = first if rest.isEmpty() else connected_components(links.union(rest))
 
     labels = (classes.join(parts.withColumnRenamed("node", "id"), "id", "left")
-              .select("set_key", F.coalesce("component", "id").alias("component")))
+              .select("set_key", "doc", F.coalesce("component", "id").alias("component")))
+    smallest = labels.groupBy("component").agg(F.min("doc").alias("component_id"))
+    labels = labels.join(smallest, "component").select("set_key", "component_id")
+    own, key, row_key = (free_name(docs, name) for name in ("n_found", "key_found", "row_key"))
     found = signed.join(labels, "set_key", "left").select(
-        "id", "n_shingles", F.coalesce("component", "id").alias("component")).distinct()
-    own, key = free_name(docs, "n_found"), free_name(docs, "id_found")
-    found = found.select(F.col("id").alias(key), F.col("n_shingles").alias(own), F.col("component").alias("component_id"))
-    return (docs.join(found, docs[id_col].cast("long") == found[key], "left")
+        F.col("id").alias(key), F.col("n_shingles").alias(own), F.coalesce("component_id", "doc").alias("component_id")).distinct()
+    return (docs.withColumn(row_key, own_key).join(found, F.col(row_key) == F.col(key), "left")
             .withColumn("n_shingles", F.coalesce(F.col(own), F.lit(0).cast("long")))
-            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True)))
-            .drop(own, key))
+            .withColumn("kept", F.coalesce(F.col(id_col).cast("long") == F.col("component_id"), F.lit(True)))
+            .drop(own, key, row_key))

@@ -18,13 +18,14 @@ _RNG = np.random.Generator(np.random.PCG64(20_240_607))
 _BASE = 0x9E3779B97F4A7C15 | 1
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_BYTE_CODES = _RNG.integers(1, 2**64, 256, dtype=np.uint64)[_FOLD]
+_EXACT_CODES = _RNG.integers(1, 2**64, 256, dtype=np.uint64)
+_BYTE_CODES = _EXACT_CODES[_FOLD]
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 _powers = {"n": 0, "up": np.zeros(0, np.uint64), "down": np.zeros(0, np.uint64)}
 
 
-def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, kept for later calls."""
     if _powers["n"] < n:
         size = max(n, SLICE_BYTES + 1)
@@ -63,8 +64,8 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, start and end of every word of the rows, in order."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of every word of the rows, in order; ``fold`` ignores the case of A to Z."""
     inside = ~_SPACES[data]
     before = np.empty_like(inside)
     before[:1] = False
@@ -77,9 +78,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[:-1] = inside[1:]
     after[(offsets[1:] - 1)[offsets[1:] > 0]] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    up, down = _base_powers(len(data) + 1)
+    up, down = base_powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    np.cumsum((_BYTE_CODES if fold else _EXACT_CODES)[data] * up[:len(data)], out=sums[1:])
     words = mix((sums[ends] - sums[starts]) * down[starts])
     return words, starts, ends
 

@@ -38,7 +38,7 @@ SHORTEST, LONGEST = 2, 5
 FREQUENT = 64
 MARK = "$"
 # Distinct words that a task counts before it passes them on.
-MOST_HELD = 500_000
+MOST_HELD = 100_000
 _LETTERS = bytes(b if b >= 0xC0 or chr(b).isascii() and chr(b).isalpha() else 32 for b in range(256)).lower()
 
 

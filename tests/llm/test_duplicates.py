@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from fundscope.llm.components import connected_components
-from fundscope.llm.exact_dedup import exact_duplicates
+from fundscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from fundscope.llm.line_dedup import remove_repeated_lines
 from fundscope.llm.near_dedup import near_duplicates
 
@@ -74,11 +74,53 @@ def test_one_row_of_each_text_stays_when_ids_repeat(spark, texts):
     assert sorted((r.doc_id for r in found.collect()), key=str) == sorted(want, key=str)
 
 
+def test_only_the_kept_rows_of_equal_texts_pass(spark, texts):
+    twice = rows(spark, texts).union(rows(spark, texts)).union(spark.createDataFrame([(None, "no id", "x", "y")] * 3, SCHEMA))
+    want = exact_duplicates(twice).withColumnRenamed("kept", "stays").where("stays")
+    found = drop_exact_duplicates(twice)
+    assert found.columns == twice.columns
+    assert sorted((r.doc_id, r.text) for r in found.where("doc_id is not null").collect()) == sorted(
+        (r.doc_id, r.text) for r in want.where("doc_id is not null").collect())
+    assert found.where("doc_id is null").count() == 1
+
+
+def test_near_duplicates_judge_each_text_of_a_repeated_id(spark):
+    # Made-up texts: id 5 has a copy of text 3 and a text of its own.
+    copy, own = " ".join(f"a{k}" for k in range(30)), " ".join(f"b{k}" for k in range(30))
+    frame = spark.createDataFrame([(3, copy), (5, copy + " end"), (5, own), (5, own)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.text[0], r.component_id, r.kept) for r in near_duplicates(frame).collect())
+    assert found == [(3, "a", 3, True), (5, "a", 3, False), (5, "b", 5, True), (5, "b", 5, True)]
+
+
+def test_repeated_lines_of_a_repeated_id_leave_its_other_text_alone(spark):
+    lines = "\n".join(f"line {k} of many" for k in range(6))
+    frame = spark.createDataFrame([(1, lines), (2, lines), (2, lines.replace("line", "row"))], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text[:3], r.n_removed_lines) for r in remove_repeated_lines(frame).collect()) == [
+        (1, "lin", 0), (2, "", 6), (2, "row", 0)]
+
+
+def test_repeated_windows_of_lines_match_brute_force(spark):
+    rng = random.Random(6)
+    docs = {k: "\n".join(rng.choice("abcdefgh") for _ in range(rng.randint(0, 12))) for k in range(40)}
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    seen, first, again = set(), defaultdict(set), defaultdict(set)
+    windows = [(d, k, tuple(t.split("\n")[k:k + 3])) for d, t in docs.items() for k in range(len(t.split("\n")) - 2)]
+    count = defaultdict(int)
+    for *_, w in windows:
+        count[w] += 1
+    for d, k, w in windows:
+        if count[w] > 1:
+            (again if w in seen else first)[d].update(range(k, k + 3))
+            seen.add(w)
+    want = {d: "\n".join(line for k, line in enumerate(t.split("\n")) if k not in again[d] - first[d]) for d, t in docs.items()}
+    assert {r.doc_id: r.text for r in remove_repeated_lines(frame).collect()} == want
+
+
 def test_repeated_lines_go_but_first_ones_stay(spark):
     docs = {1: "a\nb\nc\nd", 2: "x\na\nb\nc\nd\ny", 3: "a\nb", 4: None, 5: "", 6: "\n\n\n\n", 7: "q\nq\nq\nq\nq"}
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     found = {r.doc_id: (r.text, r.n_removed_lines) for r in remove_repeated_lines(frame).collect()}
-    assert found == {1: (docs[1], 0), 2: ("x\ny", 4), 3: ("a\nb", 0), 4: (None, 0), 5: ("", 0), 6: (docs[6], 0), 7: ("q", 4)}
+    assert found == {1: (docs[1], 0), 2: ("x\ny", 4), 3: ("a\nb", 0), 4: (None, 0), 5: ("", 0), 6: (docs[6], 0), 7: ("q\nq\nq", 2)}
 
 
 def test_repeated_words_inside_long_lines_go(spark):
