@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.llm.exact_dedup import exact_duplicates
+from fundscope.llm.exact_dedup import drop_exact_duplicates
 from fundscope.llm.near_dedup import near_duplicates
 from fundscope.llm.packing import pack_documents
 from fundscope.llm.personal_data import redact_personal_data
@@ -25,7 +25,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_duplicates(docs).where("kept").select(docs.columns)
+    return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
