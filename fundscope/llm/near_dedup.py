@@ -86,21 +86,24 @@ def _confirm(width: int, percent: int):
 
 def _compare_blocks(width: int, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links of the strays of one block with the members of another."""
+        """Links that join the strays of one block with the members of another, fewer than there are rows."""
         sets = list(shingle_sets(pa.array(rows["text"], pa.string()), width))
         ids, stray, member = rows["id"].to_numpy(), rows["as_stray"].to_numpy(), rows["as_member"].to_numpy()
         sizes = np.array([len(s) for s in sets])
         codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         seen = np.zeros(len(codes) + 1, dtype=np.int64)
-        links = []
+        links, part = [], np.arange(len(ids))
         for k in np.flatnonzero(stray):
             own = codes[starts[k]:starts[k] + sizes[k]]
             seen[own] = 1
             shared = np.add.reduceat(seen[codes], starts)
             seen[own] = 0
-            for other in np.flatnonzero(similar(shared, sizes, sizes[k], percent) & member & (ids != ids[k])):
-                links.append((ids[k], ids[other]))
+            near = np.flatnonzero(similar(shared, sizes, sizes[k], percent) & member & (part != part[k]))
+            # One link to each part that is not yet joined here keeps all connections.
+            for joined, other in zip(*np.unique(part[near], return_index=True), strict=True):
+                links.append((ids[k], ids[near[other]]))
+                part[part == joined] = part[k]
         return pd.DataFrame(np.array(links, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
     return run
 
