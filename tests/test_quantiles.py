@@ -30,3 +30,12 @@ def test_empty_column_gives_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "a double")
     assert exact_quantiles(df, ["a"], [0.5])[("a", 0.5)] is None
     assert exact_quantiles(df, ["a"], [0.5])[("a", 0.5)] is None
+
+
+@pytest.mark.parametrize("values", [[0.0, 5e-324], [-1e308, 1.0, 1.5e308], [-1.7e308, -1e-300, 0.0, 3e-310, 1e-300, 1.0, 1.7e308],
+                                    [1.0, 1.0000000000000002, 1.0000000000000004]])
+def test_extreme_values_end(spark, values):
+    df = spark.createDataFrame([(v,) for v in values + [float("nan"), float("inf"), None]], "a double")
+    probs = [k / (len(values) - 1) for k in range(len(values))]
+    found = exact_quantiles(df, ["a"], probs)
+    assert [found["a", p] for p in probs] == pytest.approx(sorted(values), rel=1e-12, abs=0)
