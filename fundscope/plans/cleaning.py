@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import cleaning, reports
 from fundscope.operators.notes import cleaning_notes_frame
+from fundscope.schema import FINISHED_STATES
 from fundscope.sources import exports
 
 
@@ -24,6 +25,11 @@ def usd_backfill_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.usd_backfill_decisions(spark, tables_dir)
 
 
+def finished_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged export rows of finished campaigns, which are all that the scope filters can keep."""
+    return exports.load_exports(spark, tables_dir, states=FINISHED_STATES)
+
+
 def exact_duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in the merged exports and how many exact repeats were removed."""
     return cleaning.exact_duplicate_count(load_all_raw(spark, tables_dir))
@@ -36,7 +42,7 @@ def typed_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-scope rows (finished, US, USD, positive goal) before one-row-per-id dedupe."""
-    return cleaning.scoped(load_all_raw(spark, tables_dir))
+    return cleaning.scoped(finished_rows(spark, tables_dir))
 
 
 def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,14 +52,12 @@ def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned campaign table: one typed, in-scope row per id, later export winning."""
-    return cleaning.clean(load_all_raw(spark, tables_dir))
+    return cleaning.clean(finished_rows(spark, tables_dir))
 
 
 def cleaning_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicates removed, scope, dedupe rule, per-year summary and nulls after cleaning."""
-    raw = load_all_raw(spark, tables_dir)
-    return cleaning_notes_frame(cleaning.exact_duplicate_count(raw),
-                                reports.snapshot_summary(cleaning.scoped(raw)),
-                                cleaning.clean(raw))
+    return cleaning_notes_frame(exact_duplicate_count(spark, tables_dir), snapshot_summary(spark, tables_dir),
+                                clean_exports(spark, tables_dir))
 
 

@@ -53,14 +53,11 @@ def run_etl_job(spark: SparkSession, files: DataFrame, manifest: DataFrame, outp
     _parsed(found).write.mode("overwrite").parquet(stage)
     raw = spark.read.parquet(stage)
     projects_path = f"{output_dir}/projects_csv"
-    sinks.write_csv(cleaning.clean(raw), projects_path)
+    sinks.write_csv(sinks.with_schema(cleaning.clean(raw)), projects_path)
     projects = sinks.read_csv(spark, projects_path)
 
     summary = reports.snapshot_summary(cleaning.scoped(raw))
-    report_path = None
-    if summary.limit(1).count() > 0:
-        report_path = f"{output_dir}/snapshot_report"
-        sinks.write_json_document(sinks.summary_document(summary, SUMMARY_DESCRIPTION), report_path)
+    report_path = sinks.write_report(summary, SUMMARY_DESCRIPTION, f"{output_dir}/snapshot_report")
 
     notes = cleaning_notes_frame(cleaning.exact_duplicate_count(raw), summary, projects)
     dictionary_path = f"{output_dir}/data_dictionary"
@@ -115,9 +112,7 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 def snapshot_report_json(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The per-year summary written as one JSON document and read back; nothing when empty."""
-    summary = snapshot_summary(spark, tables_dir)
-    if summary.limit(1).count() == 0:
-        return spark.createDataFrame([], sinks.SNAPSHOT_REPORT_SCHEMA)
     path = f"{output_dir or output_root(spark, 'snapshot_report')}/snapshot_report"
-    sinks.write_json_document(sinks.summary_document(summary, SUMMARY_DESCRIPTION), path)
+    if not sinks.write_report(snapshot_summary(spark, tables_dir), SUMMARY_DESCRIPTION, path):
+        return spark.createDataFrame([], sinks.SNAPSHOT_REPORT_SCHEMA)
     return sinks.read_json_document(spark, path, sinks.SNAPSHOT_REPORT_SCHEMA)

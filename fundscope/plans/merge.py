@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators.cleaning import clean, keep_latest_snapshot, project_columns
+from fundscope.schema import FINISHED_STATES
 from fundscope.session import output_root
 from fundscope.sources.exports import load_export
 from fundscope.sources.versioned import VersionedTable
@@ -24,7 +25,7 @@ def upsert_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def clean_export(spark: SparkSession, tables_dir: str, snapshot_year: int) -> DataFrame:
     """One export cleaned on its own (its backfill decided over that export)."""
-    return clean(load_export(spark, tables_dir, snapshot_year))
+    return clean(load_export(spark, tables_dir, snapshot_year, states=FINISHED_STATES))
 
 
 def merge_into(table: VersionedTable, incoming: DataFrame) -> int:

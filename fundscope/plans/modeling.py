@@ -112,7 +112,7 @@ def compare_model_improvements(spark: SparkSession, tables_dir: str) -> DataFram
 
 def live_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaigns still live in the older export, cleaned like finished ones."""
-    return cleaning.clean(load_exports(spark, tables_dir, (2016,)), states=["live"])
+    return cleaning.clean(load_exports(spark, tables_dir, (2016,), ["live"]), states=["live"])
 
 
 def forecast_live_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,15 +73,17 @@ def unused_condition(df: DataFrame, column: str):
     return df.agg((F.count(column) == 0).alias("unused")).scalar()
 
 
-def apply_backfill(df: DataFrame, decision: BackfillDecision | None = None) -> DataFrame:
+def apply_backfill(df: DataFrame, decision: BackfillDecision | None = None, export: DataFrame | None = None) -> DataFrame:
     """Fill the aligned USD columns from goal / usd_pledged on USD rows when decided.
 
     Without a decision, the condition is evaluated inside the plan over the
-    whole of ``df`` (which must then be a batch DataFrame).
+    whole ``export`` that ``df`` is a part of, or over ``df`` where none is given
+    (a batch DataFrame in either case).
     """
     if decision is None:
-        goal_fill = unused_condition(df, "usd_goal_real")
-        pledged_fill = unused_condition(df, "usd_pledged_real")
+        export = df if export is None else export
+        goal_fill = unused_condition(export, "usd_goal_real")
+        pledged_fill = unused_condition(export, "usd_pledged_real")
     else:
         goal_fill, pledged_fill = decision.goal_backfilled, decision.pledged_backfilled
     is_usd = F.upper(F.col("currency")) == SCOPE_CURRENCY if "currency" in df.columns else F.lit(False)
@@ -126,16 +128,26 @@ def merge_exports(frames: dict[int, DataFrame]) -> tuple[DataFrame, list[Backfil
 
 
 def load_export(spark: SparkSession, tables_dir: str, snapshot_year: int,
-                table: str | None = None) -> DataFrame:
-    """One export table, prepared and backfilled (the decision taken inside the plan)."""
+                table: str | None = None, states: list[str] | None = None) -> DataFrame:
+    """One export table, prepared and backfilled (the decision taken inside the plan).
+
+    ``states`` keeps only rows in one of these states, exactly as exported.  They
+    are compared with the stored column, before missing-value tokens are
+    replaced, so that the scan can skip whole row groups.
+    """
     table = table or EXPORT_TABLES[snapshot_year]
     raw = spark.read.parquet(export_path(tables_dir, table))
-    return apply_backfill(prepare_export(raw, snapshot_year))
+    export = prepare_export(raw, snapshot_year)
+    stored = [c for c in raw.columns if normalize_name(c) == "state"]
+    if states is None or len(stored) != 1:
+        return apply_backfill(export)
+    return apply_backfill(prepare_export(raw.where(raw[stored[0]].isin(states)), snapshot_year), export=export)
 
 
-def load_exports(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = (2016, 2018)) -> DataFrame:
+def load_exports(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = (2016, 2018),
+                 states: list[str] | None = None) -> DataFrame:
     """Both exports stacked by name, tagged with their year, before any cleaning."""
-    return union_snapshots([load_export(spark, tables_dir, y) for y in sorted(years)])
+    return union_snapshots([load_export(spark, tables_dir, y, states=states) for y in sorted(years)])
 
 
 def load_all_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ SNAPSHOT_REPORT_SCHEMA = T.StructType([
 ])
 
 
+def with_schema(df: DataFrame, schema: T.StructType = PROJECTS_SCHEMA) -> DataFrame:
+    """Exactly the schema's columns, in its order; columns that ``df`` lacks are NULL."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """The rows as headed CSV files (no index column), replacing earlier output."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -65,6 +70,26 @@ def summary_document(summary: DataFrame, description: str) -> DataFrame:
                      F.col("success_rate").alias("success_rate"))))).alias("by_snapshot_year"))
 
 
+def write_report(summary: DataFrame, description: str, path: str) -> str | None:
+    """The per-year summary as one JSON document at ``path``; without years no document, and None.
+
+    A document that an earlier run left at ``path`` gives way to an empty folder,
+    so that nobody takes it for this run's.
+    """
+    document = summary_document(summary, description)
+    if not summary.isEmpty():
+        write_json_document(document, path)
+        return path
+    if folder_exists(summary.sparkSession, path):
+        write_json_document(document.where("false"), path)
+    return None
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_json_document(doc: DataFrame, path: str) -> None:
     """A one-row DataFrame as one JSON file, NULL fields kept, replacing earlier output."""
     doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -31,6 +31,13 @@ def test_backfill_decision_reads_only_the_aligned_columns(spark, sf001):
     assert schemas and all("name:" not in s and "goal:" not in s for s in schemas)
 
 
+def test_state_is_tested_in_the_scan(spark, sf001):
+    for job in (cleaning.clean_exports, cleaning.snapshot_summary):
+        # The scans that the backfill decisions use read whole exports.
+        scans = [s for s in plan_text(job(spark, sf001)).split("FileScan")[1:] if "name:string" in s]
+        assert scans and all("In(state, [failed,successful])" in s.split("PushedFilters")[1].split("ReadSchema")[0] for s in scans)
+
+
 def test_hot_id_is_reduced_before_the_shuffle(spark):
     from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ import json
 import os
 
 from fundscope.plans import etl, publish
-from fundscope.schema import PROJECTS_SCHEMA
+from fundscope.schema import PROJECT_COLUMNS, PROJECTS_SCHEMA
 from fundscope.sources import sinks
 from tests.test_reports_profiles import projects
 
@@ -74,9 +74,41 @@ def test_run_etl_outputs_and_rerun(spark, sf001, outdir):
     assert len(doc["columns"]) == 16
 
 
+# Made-up landed files: the newer layout, without a category column and with further columns.
+EXPORT = '''ID,name,main_category,currency,deadline,goal,launched,pledged,state,backers,country,usd pledged,usd_pledged_real,usd_goal_real,motto
+7,"A, ""b""",Games,USD,2017-03-01,100,2017-02-01 10:00:00,50,{state},3,US,50,50,100,ho
+8,C,Games,USD,2017-03-01,1000,2017-02-01 10:00:00,5,{state},1,US,5,5,1000,hum
+'''
+
+
+def landed(spark, state):
+    files = spark.createDataFrame([("landing/new.csv", datetime.datetime(2018, 1, 1), bytearray(EXPORT.format(state=state).encode()))],
+                                  "path string, modified_at timestamp_ntz, content binary")
+    return files, spark.createDataFrame([("New.csv", 2018)], "file_name string, snapshot_year bigint")
+
+
+def test_run_etl_keeps_all_columns_when_files_lack_some(spark, outdir):
+    outputs = etl.run_etl_job(spark, *landed(spark, "failed"), outdir)
+    rows = sinks.read_csv(spark, outputs.projects_csv)
+    found = {r["id"]: r.asDict() for r in rows.collect()}
+    assert rows.columns == PROJECT_COLUMNS and set(found) == {7, 8}
+    launched, deadline = datetime.datetime(2017, 2, 1, 10), datetime.datetime(2017, 3, 1)
+    assert found[7] == {"id": 7, "name": 'A, "b"', "category": None, "main_category": "Games", "currency": "USD", "deadline": deadline,
+                        "goal": 100.0, "launched": launched, "pledged": 50.0, "state": "failed", "backers": 3.0, "country": "US",
+                        "usd_pledged": 50.0, "snapshot_year": 2018, "usd_goal_real": 100.0, "usd_pledged_real": 50.0}
+
+
+def test_no_report_is_left_after_a_run_without_rows(spark, outdir):
+    first = etl.run_etl_job(spark, *landed(spark, "failed"), outdir)
+    assert sinks.read_json_document(spark, first.snapshot_report, sinks.SNAPSHOT_REPORT_SCHEMA).count() == 1
+    second = etl.run_etl_job(spark, *landed(spark, "live"), outdir)
+    assert second.snapshot_report is None
+    assert sinks.read_csv(spark, second.projects_csv).count() == 0
+    assert sinks.read_json_document(spark, first.snapshot_report, sinks.SNAPSHOT_REPORT_SCHEMA).count() == 0
+
+
 def test_published_table_prunes_export_years(spark, sf001):
     df = publish.publish_projects_table(spark, sf001)
-    from fundscope.schema import PROJECT_COLUMNS
     assert df.columns == PROJECT_COLUMNS
     plan = spark.sql("SELECT count(*) FROM campaigns.projects WHERE snapshot_year = 2016") \
         ._jdf.queryExecution().executedPlan().toString()
