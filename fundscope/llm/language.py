@@ -28,6 +28,7 @@ TABLE = 1 << 18
 LEXICON_WORDS = 5_000
 SAMPLE_DOCUMENTS = 300
 SAMPLE_CHARACTERS = 20_000
+RANKED_PARTS = 32
 RUN_WORDS = 25
 SLICE_CHARACTERS = 3_000_000
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -116,6 +117,8 @@ def train_field(texts: list[str], labels: list[str], lexicon: dict[str, dict[str
     words are dealt into new sequences, so that languages alternate.
     """
     langs = sorted(set(labels) | set(lexicon))
+    if not langs:
+        return Field([], np.zeros(0, np.uint64), np.zeros((0, 0), np.float32), np.zeros((TABLE, 0), np.float32), 0.0, np.zeros((0, 0)))
     listed = sorted(set().union(*lexicon.values())) if lexicon else []
     shares = np.log(np.array([[lexicon.get(lang, {}).get(w, 0) for lang in langs] for w in listed]).reshape(-1, len(langs)) + 1e-5)
     data, offsets = joined(listed)
@@ -190,13 +193,13 @@ def label_texts(texts: list[str | None], field: Field) -> list[tuple[str, float,
     return result
 
 
-def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language, the words that make up at least one in ``4 * LEXICON_WORDS`` of those counted together."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the texts of each language hold each word, and, as the count of the null word, how many words they hold."""
     counts: defaultdict[str, Counter] = defaultdict(Counter)
 
     def flush() -> pa.RecordBatch:
         sums = [(lang, None, own.total()) for lang, own in counts.items()]
-        rows = [(lang, w, n) for lang, _, total in sums for w, n in counts[lang].items() if n * 4 * LEXICON_WORDS >= total]
+        rows = [(lang, w, n) for lang, own in counts.items() for w, n in own.items()]
         counts.clear()
         columns = list(zip(*(rows + sums), strict=True)) or [[], [], []]
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64())], ["lang", "word", "n"])
@@ -218,16 +221,22 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     order given by a hash of the id.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order")).dropna(subset=["lang", "text"])
-    counts = rows.select("lang", "text").mapInArrow(_frequent_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("word").isNotNull(), F.desc("n"), "word"))
+    counts = rows.select("lang", "text").mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    rank = lambda *groups: F.row_number().over(Window.partitionBy("lang", *groups).orderBy(F.col("word").isNotNull(), F.desc("n"), "word"))
+    # The most frequent words of a language are among those of its parts, which many tasks rank.
+    part = F.pmod(F.xxhash64("word"), F.lit(RANKED_PARTS))
+    counts = counts.withColumn("part", part).withColumn("rank", rank("part")).where(F.col("rank") <= LEXICON_WORDS + 1)
     lexicon: defaultdict[str, dict[str, float]] = defaultdict(dict)
     totals = {}
-    for r in counts.withColumn("rank", rank).where(F.col("rank") <= LEXICON_WORDS + 1).orderBy("lang", "rank").collect():
+    for r in counts.withColumn("rank", rank()).where(F.col("rank") <= LEXICON_WORDS + 1).orderBy("lang", "rank").collect():
         if r["word"] is None:
             totals[r["lang"]] = r["n"]
         else:
             lexicon[r["lang"]][r["word"]] = r["n"] / totals[r["lang"]]
-    sample = rows.where(F.length("text") <= SAMPLE_CHARACTERS).orderBy("order", "text").limit(SAMPLE_DOCUMENTS).collect()
+    # Numbers settle which rows belong to the sample, so that only its own texts travel.
+    able = rows.where(F.length("text") <= SAMPLE_CHARACTERS)
+    last = able.select("order").orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order")).first()[0]
+    sample = able.where(F.col("order") <= last).orderBy("order", "text").limit(SAMPLE_DOCUMENTS).collect() if last is not None else []
     return train_field([r["text"] for r in sample], [r["lang"] for r in sample], dict(lexicon))
 
 

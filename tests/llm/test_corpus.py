@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fundscope.llm.language import identify_languages, learn_languages
+from fundscope.llm.language import forward_backward, identify_languages, learn_languages
 from fundscope.llm.personal_data import described, estimate_votes, find_personal_data, redact_personal_data
 from fundscope.llm.quality import judge_quality, keep_good_documents
 from fundscope.llm.sharding import rebalanced, shard_records
@@ -102,3 +104,25 @@ def test_pipeline_stages_keep_columns_and_shrink(spark, sf001):
         after = stage(spark, docs, sf001)
         assert after.columns == docs.columns and 0 < after.count() <= docs.count()
     assert corpus_pipeline.run(spark, sf001).select("doc_id").distinct().count() > 100
+
+
+def test_languages_without_labelled_texts(spark):
+    schema = "doc_id long, text string, lang string"
+    for rows in ([], [(1, "some text", None), (2, None, "en")]):
+        frame = spark.createDataFrame(rows, schema)
+        found = identify_languages(frame, learn_languages(frame)).collect()
+        assert [(r.doc_id, r.lang_pred, r.score) for r in found] == [(i, "und", 0.0) for i, *_ in rows]
+
+
+def test_word_probabilities_match_a_sum_over_all_labellings():
+    rng = np.random.default_rng(2)
+    bounds, moves = np.array([0, 4, 5, 8]), rng.normal(size=(3, 3))
+    scores = rng.normal(size=(8, 3))
+    found, _ = forward_backward(scores, bounds, moves)
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        want = np.zeros((b - a, 3))
+        for labels in itertools.product(range(3), repeat=b - a):
+            weight = np.exp(sum(scores[a + k, y] for k, y in enumerate(labels)) + sum(moves[x, y] for x, y in itertools.pairwise(labels)))
+            for k, y in enumerate(labels):
+                want[k, y] += weight
+        assert np.allclose(found[a:b], want / want.sum(axis=1, keepdims=True))
