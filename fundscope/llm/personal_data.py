@@ -1,19 +1,21 @@
 """Finds personal data by weak supervision: several labelers vote on each candidate span.
 
 Spans that fit one of four strict formats are always reported.  They, their near
-misses and spans of looser formats are candidates: for each, format, gazetteer
-and context labelers vote for, against or not at all.  Expectation-maximisation estimates from the votes alone
-how reliable each labeler is, and a logistic model of the votes and the span's
-form is trained on the resulting probabilities.  It decides on the candidates.
-Only the counts of distinct vote patterns, of which there are a few hundred at
-most, leave the executors.
+misses and spans of looser formats are candidates.  For each, labelers that know
+formats, gazetteers, neighbouring characters and context words vote for, against
+or not at all.  Expectation-maximisation estimates from the votes alone how
+reliable each labeler is, and so how probable each span.  A logistic model of the
+span's own text and surroundings is trained on these probabilities; it decides on
+the candidates.  Only counts of distinct vote and trait patterns leave the
+executors: both have few places with few values each.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ LOOSE_FORMATS = {
     "email": rf"(?<![{_NAME}@])[{_NAME}]{{1,64}}+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{{1,63}}+(?: ?[\[(](?:dot|DOT)[\])] ?|\.)[A-Za-z]{{2,24}}",
     "ip": r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])",
     "card": r"(?<![0-9-])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9-])",
-    "phone": r"(?<![0-9.+(-])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,5}(?![0-9.-])",
+    "phone": r"(?<![0-9.+(-])(?<!\+[0-9]{1,3} )(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,5}(?![0-9.-])",
 }
 # Cheap tests that a text can hold a span of the kind at all.
 HINTS = {"email": "@", "phone": "+"}
@@ -46,14 +48,17 @@ CONTEXT = {
 }
 # Words before a number that speak against personal data.
 COUNTER_CONTEXT = "isbn|issn|doi|order|invoice|version|page|chapter|section|item|serial|model|part"
-# Endings of common mail domains, first digits of card issuers, and reserved or internal address prefixes.
+# Endings of common mail domains, first groups of routed or local addresses, first digits of card issuers, and country or area codes.
 GAZETTEER = {
     "email": r"(?i)(?:com|org|net|edu|gov|io|de|fr|es|uk|eu|info)$",
     "ip": r"(?i)^(?:(?:2[0-9a-f]{3}|fe80|fd[0-9a-f]{2}):|(?:[1-9][0-9]?|1[0-9]{2}|2[01][0-9]|22[0-3])\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))",
-    "phone": r"^\(?(?:0[1-9]|[2-9][0-9]{2})",
+    "phone": r"^(?:\+[1-9]|\(?(?:0[1-9]|[2-9][0-9]{2}))",
 }
-LABELERS = ["form", "gazetteer", "context", "counter_context"]
+# How often each labeler that votes is taken to be right about personal and about other spans, before any votes are seen.
+LABELERS = {"form": (0.95, 0.9), "gazetteer": (0.85, 0.7), "neighbours": (0.95, 0.4), "context": (0.9, 0.8)}
+# The number of votes that these first guesses weigh.
+GUESS_VOTES = 20
 CONTEXT_CHARACTERS = 24
 
 
@@ -106,26 +111,48 @@ def strict_spans(text: Column) -> Column:
     return F.concat(*[of(k, kind) for k, kind in enumerate(KINDS)])
 
 
+def _loose_form(kind: str, found: Column) -> Column:
+    """The vote of a looser format: null where it has no rule for its digits."""
+    if kind == "phone":
+        return F.length(digits_of(found)).between(9, 12)
+    return _valid(kind, found) if kind == "card" else F.lit(None).cast("boolean")
+
+
 def candidate_spans(text: Column) -> Column:
-    """All candidates, strict ones included, with their votes: structs ``kind, start, end, votes``.
+    """All candidates, strict ones included: structs ``kind, start, end, votes, traits``.
 
-    ``votes`` has one sign per labeler, ``+`` for, ``-`` against and ``0`` for no
-    vote, then the kind and a letter for the span's length.
+    ``votes`` is the kind and one sign per labeler: ``+`` for, ``-`` against, ``0``
+    for no vote.  ``traits`` is the kind, whether the span fits a strict format
+    (``s``), a loose one (``l``) or fails its rule (``n``), its number of digits in
+    steps of four, its separators, its first character, the classes of
+    the characters before and after it, and what the words before it speak for.
     """
-    none = F.array().cast("array<struct<kind:int,start:int,end:int,votes:string>>")
+    none = F.array().cast("array<struct<kind:int,start:int,end:int,votes:string,traits:string>>")
     sign = lambda yes, no: F.when(yes, "+").when(no, "-").otherwise("0")
+    side = lambda c: F.when(c.rlike(r"^[\p{L}0-9_]"), "w").when(c.rlike(r"^[^\s]"), "p").otherwise("b")
     def of(k: int, kind: str) -> Column:
-        def judged(s: Column, form: Column) -> Column:
-            before = F.lower(F.substr(text, F.greatest(s["start"] - CONTEXT_CHARACTERS + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARACTERS))))
-            known = s["found"].rlike(GAZETTEER[kind])
-            votes = F.concat(sign(form, ~form), sign(known, ~known), sign(before.rlike(rf"(?:^|\W)(?:{CONTEXT[kind]})\W*$"), F.lit(False)),
-                             sign(F.lit(False), before.rlike(rf"(?:^|\W)(?:{COUNTER_CONTEXT})\W*$")),
-                             F.lit(str(k)), F.when(F.length(s["found"]) < 12, "s").when(F.length(s["found"]) < 20, "m").otherwise("l"))
-            return F.struct(F.lit(k).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), votes.alias("votes"))
-        loose_form = lambda found: F.length(digits_of(found)).between(9, 12) if kind == "phone" else F.lit(None).cast("boolean")
+        def judged(s: Column, form: Column, fits: str) -> Column:
+            found = s["found"]
+            around = F.struct(
+                F.lower(F.substr(text, F.greatest(s["start"] - CONTEXT_CHARACTERS + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARACTERS)))).alias("before"),
+                side(F.substr(text, s["end"] + 1, F.lit(1))).alias("right"), form.alias("form"))
+            def described_by(a: Column) -> Column:
+                left = side(F.right(a["before"], F.lit(1)))
+                words = sign(a["before"].rlike(rf"(?:^|\W)(?:{CONTEXT[kind]})\W*$"), a["before"].rlike(rf"(?:^|\W)(?:{COUNTER_CONTEXT})\W*$"))
+                glued = (left == "w") | (a["right"] == "w")
+                known = found.rlike(GAZETTEER[kind])
+                return F.struct(
+                    F.lit(k).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+                    F.concat(F.lit(str(k)), sign(a["form"], ~a["form"]), sign(known, ~known), sign(~glued, glued), words).alias("votes"),
+                    F.concat(F.lit(str(k)), F.when(~a["form"], "n").otherwise(fits),
+                             F.least(F.floor(F.length(digits_of(found)) / 4), F.lit(5)).cast("string"),
+                             F.when(found.contains(" "), "b").when(found.rlike("[().-]"), "p").otherwise("0"),
+                             F.when(found.rlike("^[0-9(+]"), F.left(found, F.lit(1))).otherwise("a"),
+                             left, a["right"], words).alias("traits"))
+            return let(around, described_by)
         near = {"card": lambda s: F.length(digits_of(s["found"])).between(13, 19), "phone": lambda s: F.length(digits_of(s["found"])).between(8, 15)}
-        strict = F.transform(F.filter(match_spans(text, FORMATS[kind]), near.get(kind, lambda s: F.lit(True))), lambda s: judged(s, _valid(kind, s["found"])))
-        loose = F.transform(match_spans(text, LOOSE_FORMATS[kind]), lambda s: judged(s, loose_form(s["found"])))
+        strict = F.transform(F.filter(match_spans(text, FORMATS[kind]), near.get(kind, lambda s: F.lit(True))), lambda s: judged(s, _valid(kind, s["found"]), "s"))
+        loose = F.transform(match_spans(text, LOOSE_FORMATS[kind]), lambda s: judged(s, _loose_form(kind, s["found"]), "l"))
         hint = F.contains(text, F.lit(HINTS[kind])) if kind in HINTS else text.rlike("[0-9]")
         return F.concat(F.when(hint, strict).otherwise(none), F.when(text.rlike(LOOSE_FORMATS[kind]), loose).otherwise(none))
     able = text.rlike(r"[0-9@]|[\[(](?:at|AT)[\])]")
@@ -135,41 +162,59 @@ def candidate_spans(text: Column) -> Column:
 def estimate_votes(counts: dict[str, int], rounds: int = 50) -> dict[str, float]:
     """The probability that a span is personal data, for every vote pattern, by expectation-maximisation.
 
-    Each labeler has one rate of voting ``+`` and one of ``-`` for true and for
-    false spans.  Starting rates say that a labeler is right more often than not.
+    Labelers have rates of their own for each kind: how often a vote is right
+    about personal and about other spans.  No labeler may do worse than chance.
+    Both outcomes count as equally likely before the votes, so that a table full of
+    true spans doesn't carry the few doubtful ones along.
     """
-    rates = {truth: [{"+": 0.5 + truth * 0.3 - 0.15, "-": 0.3 - truth * 0.2, "0": 0.2} for _ in LABELERS] for truth in (0, 1)}
-    prior, belief = 0.5, {}
-    for _ in range(rounds):
-        for votes in counts:
-            like = [(prior if truth else 1 - prior) * math.prod(rates[truth][k][votes[k]] for k in range(len(LABELERS))) for truth in (0, 1)]
-            belief[votes] = like[1] / sum(like)
-        total = sum(counts.values())
-        prior = (1 + sum(n * belief[v] for v, n in counts.items())) / (2 + total)
-        for truth in (0, 1):
-            weight = {v: n * (belief[v] if truth else 1 - belief[v]) for v, n in counts.items()}
-            for k in range(len(LABELERS)):
-                # Ten earlier votes at the starting rates keep rare labelers from extremes.
-                start = {"+": 0.5 + truth * 0.3 - 0.15, "-": 0.3 - truth * 0.2, "0": 0.2}
-                seen = {s: 10 * start[s] + sum(w for v, w in weight.items() if v[k] == s) for s in "+-0"}
-                rates[truth][k] = {s: x / sum(seen.values()) for s, x in seen.items()}
+    belief = {}
+    for kind in {votes[0] for votes in counts}:
+        own = {votes: n for votes, n in counts.items() if votes[0] == kind}
+        rates = list(LABELERS.values())
+        for _ in range(rounds):
+            for votes in own:
+                true = false = 1.0
+                for vote, (if_true, if_false) in zip(votes[1:], rates, strict=True):
+                    if vote != "0":
+                        true *= if_true if vote == "+" else 1 - if_true
+                        false *= if_false if vote == "-" else 1 - if_false
+                belief[votes] = true / (true + false)
+            for k, (if_true, if_false) in enumerate(LABELERS.values()):
+                cast = [(votes[k + 1], n * belief[votes], n * (1 - belief[votes])) for votes, n in own.items() if votes[k + 1] != "0"]
+                right = GUESS_VOTES * if_true + sum(t for vote, t, _ in cast if vote == "+")
+                refused = GUESS_VOTES * if_false + sum(f for vote, _, f in cast if vote == "-")
+                if_true = right / (GUESS_VOTES + sum(t for _, t, _ in cast))
+                rates[k] = if_true, max(refused / (GUESS_VOTES + sum(f for _, _, f in cast)), 1 - if_true)
     return belief
 
 
-def train_classifier(counts: dict[str, int], belief: dict[str, float], steps: int = 500) -> Callable[[str], float]:
-    """A logistic model of votes, kind and length, fitted to the estimated probabilities."""
-    features = lambda votes: ["bias", *(f"{k}{v}" for k, v in enumerate(votes))]
-    weights, total = {f: 0.0 for v in counts for f in features(v)}, sum(counts.values())
-    score = lambda votes: 1 / (1 + math.exp(-sum(weights.get(f, 0.0) for f in features(votes))))
+def train_classifier(counts: dict[tuple[str, str], int], belief: dict[str, float], steps: int = 200) -> Callable[[str], float]:
+    """A logistic model of a span's traits, fitted to the probabilities of the votes on such spans.
+
+    ``counts`` has the number of spans for each pair of votes and traits.
+    """
+    features = lambda traits: [traits[0], *(f"{traits[0]}{k}{trait}" for k, trait in enumerate(traits[1:]))]
+    place = {f: i for i, f in enumerate(sorted({f for _, traits in counts for f in features(traits)}))}
+    seen = np.zeros((len(counts), len(place)))
+    for row, (_, traits) in zip(seen, counts, strict=True):
+        row[[place[f] for f in features(traits)]] = 1
+    spans, wanted = np.array(list(counts.values()), float), np.array([belief[votes] for votes, _ in counts])
+    # The slope of a logistic curve is at most a quarter, so these steps never overshoot.
+    ridge, weights = 0.01, np.zeros(len(place))
+    step = np.linalg.inv(seen.T @ (seen * spans[:, None]) / 4 + ridge * np.eye(len(place)))
+    chance = lambda rows: 1 / (1 + np.exp(-rows @ weights))
     for _ in range(steps):
-        slope = {f: 0.001 * w for f, w in weights.items()}
-        for votes, n in counts.items():
-            miss = n / total * (score(votes) - belief[votes])
-            for f in features(votes):
-                slope[f] += miss
-        for f, s in slope.items():
-            weights[f] -= s
-    return score
+        weights += step @ (seen.T @ (spans * (wanted - chance(seen))) - ridge * weights)
+    return lambda traits: float(1 / (1 + np.exp(-sum(weights[place[f]] for f in features(traits)))))
+
+
+def accepted_traits(counts: dict[tuple[str, str], int]) -> list[str]:
+    """The traits of spans outside the strict formats that the trained classifier takes for personal data."""
+    votes = Counter()
+    for (pattern, _), n in counts.items():
+        votes[pattern] += n
+    score = train_classifier(counts, estimate_votes(votes))
+    return sorted(traits for traits in {t for _, t in counts} if traits[1] != "s" and score(traits) >= 0.5)
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -184,10 +229,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     docs = docs.drop("base_spans", "personal_spans")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    counts = {r["votes"]: r["count"] for r in docs.select(F.explode(candidate_spans(text)).alias("c"))
-              .groupBy("c.votes").count().collect()}
-    score = train_classifier(counts, estimate_votes(counts)) if counts else None
-    accepted = sorted(v for v in counts if score(v) >= 0.5)
+    counts = {(r["votes"], r["traits"]): r["count"] for r in docs.select(F.explode(candidate_spans(text)).alias("c"))
+              .groupBy("c.votes", "c.traits").count().collect()}
+    accepted = accepted_traits(counts) if counts else []
     bare = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     order = lambda spans: F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))), bare)
@@ -195,7 +239,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     if not accepted:
         return docs.withColumn("personal_spans", F.col("base_spans"))
     apart = lambda c: ~F.exists("base_spans", lambda b: (c["start"] < b["end"]) & (b["start"] < c["end"]))
-    more = F.transform(F.filter(candidate_spans(text), lambda c: c["votes"].isin(accepted) & apart(c)), bare)
+    more = F.transform(F.filter(candidate_spans(text), lambda c: c["traits"].isin(accepted) & apart(c)), bare)
     return docs.withColumn("personal_spans", F.array_distinct(order(F.concat("base_spans", more))))
 
 

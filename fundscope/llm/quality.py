@@ -41,16 +41,16 @@ MAX_WORD_DISTANCE = 0.27
 def repeated_window_words(words: Column) -> Column:
     """Number of words inside three-word windows that occur twice or more in the array ``words``.
 
-    Windows are sorted by 40 bits of a hash, with their position in the other 24.
+    Windows are sorted by 33 bits of a hash, with their position in the other 31.
     Neighbours with equal bits are compared word by word, so the count is exact.
     """
     def positions(sorted_keys: Column, same) -> Column:
         near = lambda i: same(F.get(sorted_keys, i))
         return F.filter(sorted_keys, lambda x, i: (same(x) == near(i + 1)) | F.coalesce(same(x) == near(i - 1), F.lit(False)))
     window = lambda i: [F.get(words, i + k) for k in range(3)]
-    packed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.shiftleft(F.xxhash64(*window(i)), 24) + i)
+    packed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.shiftleft(F.xxhash64(*window(i)), 31) + i)
     likely = let(F.sort_array(packed), lambda keys: F.transform(
-        positions(keys, lambda x: F.shiftright(x, 24)), lambda x: x.bitwiseAND((1 << 24) - 1).cast("int")))
+        positions(keys, lambda x: F.shiftright(x, 31)), lambda x: x.bitwiseAND((1 << 31) - 1).cast("int")))
     spelled = F.transform(likely, lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("w"), i.alias("i")))
     repeated = let(F.array_sort(spelled), lambda keys: positions(keys, lambda x: x["w"]))
     covered = let(F.array_sort(F.transform(repeated, lambda x: x["i"])), lambda at: F.aggregate(
