@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +50,19 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
 
 
+def shard_map_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder with the slot maps of one corpus, under the shared checkpoint folder."""
+    return f"{os.path.dirname(output_root(spark, 'shard_map'))}/{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forty training shards of near-equal bytes, with each document's place in its shard."""
+    """Forty training shards of near-equal bytes, with each document's place in its shard.
+
+    A later run on the same folder of tables edits the slot map of the earlier one.
+    """
     docs = (read_table(spark, tables_dir, "documents")
             .withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")))))
-    return (shard_records(docs, output_root(spark, "shard_map"), SHARDS)
+    return (shard_records(docs, shard_map_folder(spark, tables_dir), SHARDS)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version"))
 

@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm.tables import without
+from fundscope.llm.tables import free_name, without
 
 SLOTS = 8192
 ROW_BYTES = 16
 
 
-def virtual_slot(id_col: Column, slots: int = SLOTS) -> Column:
-    """The fixed slot of a record."""
-    return F.pmod(F.xxhash64(id_col), F.lit(slots)).cast("int")
+def virtual_slot(id_col: Column, text_col: Column, slots: int = SLOTS) -> Column:
+    """The fixed slot of a record: its id decides, or its text where it has no id."""
+    return F.pmod(F.xxhash64(id_col, F.when(id_col.isNull(), text_col)), F.lit(slots)).cast("int")
 
 
 def rebalanced(shard_of: list[int], loads: list[int], shards: int) -> list[int]:
@@ -58,17 +58,21 @@ def rebalanced(shard_of: list[int], loads: list[int], shards: int) -> list[int]:
         totals[low] += moved
 
 
-def latest_map(spark: SparkSession, store: str) -> tuple[int, list[int]]:
-    """The newest version in the store and its shard per slot; version -1 and no slots where it is empty."""
+def latest_map(spark: SparkSession, store: str) -> tuple[int, list[int], int]:
+    """The newest complete version in the store, its shard per slot, and the next free version number.
+
+    A store without a complete version gives version -1 and no slots.
+    """
     root = spark._jvm.org.apache.hadoop.fs.Path(store)
     files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = [int(f.getPath().getName().split("=")[1]) for f in (files.listStatus(root) if files.exists(root) else [])
-                if f.getPath().getName().startswith("version=")
-                and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+    begun = {int(f.getPath().getName().split("=")[1]): f.getPath() for f in (files.listStatus(root) if files.exists(root) else [])
+             if f.getPath().getName().startswith("version=")}
+    free = max(begun, default=-1) + 1
+    versions = [v for v, path in begun.items() if files.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))]
     if not versions:
-        return -1, []
+        return -1, [], free
     rows = spark.read.parquet(f"{store}/version={max(versions)}").orderBy("virtual_slot").collect()
-    return max(versions), [r["shard"] for r in rows]
+    return max(versions), [r["shard"] for r in rows], free
 
 
 def shard_records(docs: DataFrame, store: str, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -80,30 +84,31 @@ def shard_records(docs: DataFrame, store: str, shards: int, id_col: str = "doc_i
     16), ``virtual_slot``, ``shard``, ``slot`` (the row's place in its shard,
     gapless from 0) and ``map_version``.
 
-    A null text has no bytes.  Rows that repeat an id share its slot.  Null ids
-    share one slot.  One slot's records are numbered together, ``SLOTS`` tasks
+    A null text has no bytes.  Rows that repeat an id share its slot.  Rows
+    without an id go to the slot of their text.  One slot's records are numbered together, ``SLOTS`` tasks
     in all, whatever their number.
     """
     spark = docs.sparkSession
     docs = (without(docs, "size", "virtual_slot", "shard", "slot", "map_version")
             .withColumn("size", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + ROW_BYTES)
-            .withColumn("virtual_slot", virtual_slot(F.col(id_col))))
+            .withColumn("virtual_slot", virtual_slot(F.col(id_col), F.col(text_col))))
     # At most one row per slot reaches the driver, whatever the number of records.
     stats = {r["virtual_slot"]: r for r in
              docs.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
     loads = [stats[s]["bytes"] if s in stats else 0 for s in range(SLOTS)]
-    version, old = latest_map(spark, store)
+    version, old, free = latest_map(spark, store)
     shard_of = rebalanced(old or [s % shards for s in range(SLOTS)], loads, shards)
     if shard_of != old:
-        version += 1
+        version = free
         (spark.createDataFrame(list(enumerate(shard_of)), "virtual_slot int, shard int").coalesce(1)
          .write.parquet(f"{store}/version={version}"))
     filled, places = [0] * shards, []
     for slot, shard in enumerate(shard_of):
         places.append((slot, shard, filled[shard], version))
         filled[shard] += stats[slot]["n"] if slot in stats else 0
-    places = spark.createDataFrame(places, "virtual_slot int, shard int, before long, map_version int")
+    before = free_name(docs, "before")
+    places = spark.createDataFrame(places, f"virtual_slot int, shard int, `{before}` long, map_version int")
     return (docs.join(F.broadcast(places), "virtual_slot")
-            .withColumn("slot", F.col("before") + F.expr(
-                f"row_number() over (partition by virtual_slot order by `{id_col}`, size)") - 1)
-            .drop("before"))
+            .withColumn("slot", F.col(before) + F.expr(
+                f"row_number() over (partition by virtual_slot order by `{id_col}`, size, xxhash64(`{text_col}`))") - 1)
+            .drop(before))

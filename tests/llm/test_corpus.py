@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fundscope.llm import queries
 from fundscope.llm.language import forward_backward, identify_languages, learn_languages
-from fundscope.llm.personal_data import described, estimate_votes, find_personal_data, redact_personal_data
+from fundscope.llm.personal_data import KINDS, described, estimate_votes, find_personal_data, redact_personal_data
 from fundscope.llm.quality import judge_quality, keep_good_documents
 from fundscope.llm.sharding import rebalanced, shard_records
 from fundscope.llm.tables import read_table
@@ -82,8 +85,42 @@ def test_personal_data_spans_and_redaction(spark):
 
 
 def test_reliable_labelers_outvote_others():
-    belief = estimate_votes({"++00x": 80, "--00x": 80, "+-00x": 5, "-+00x": 5})
-    assert belief["++00x"] > 0.9 and belief["--00x"] < 0.1
+    belief = estimate_votes({"2+++0": 80, "2--+0": 80, "2+-+0": 5, "2-++0": 5})
+    assert belief["2+++0"] > 0.9 and belief["2--+0"] < 0.1 and belief["2-++0"] < 0.5
+    # Many true spans don't carry a few doubtful ones along, and one kind's votes say nothing about another's.
+    crowd = estimate_votes({"1+++0": 100_000, "1-++0": 3, "2--+0": 3})
+    assert crowd["1-++0"] < 0.5 and crowd["2--+0"] == estimate_votes({"2--+0": 3})["2--+0"]
+
+
+def test_classifier_accepts_written_out_addresses_and_rejects_plain_numbers(spark):
+    # All addresses and numbers are made up for the test; the long numbers fail the card checksum.
+    texts = [f"pay with {n} or write to p{k}@mail.example.com" for k, n in enumerate(["4111111111111111", "5500005555555559"] * 20)]
+    doubtful = {100: ("write to jane.doe [at] example [dot] com today", "email:9:40"), 101: ("the number 8646308210557563 of", ""),
+                102: ("the number 4111111111111112 of", ""), 103: ("call (030) 555-1234 now", "phone:5:19"), 104: ("release 1.2.3.400 is out", ""),
+                105: ("isbn 978-3-16-148410-0", ""), 106: ("id a4111111111111112b", "")}
+    for rows in ([*enumerate(texts), *((i, t) for i, (t, _) in doubtful.items())], [(i, t) for i, (t, _) in doubtful.items()]):
+        frame = spark.createDataFrame(rows, "doc_id long, text string")
+        found = {r.doc_id: r.s for r in find_personal_data(frame).select("doc_id", described(F.col("personal_spans")).alias("s")).collect()}
+        assert {i: found[i] for i in doubtful} == {i: s for i, (_, s) in doubtful.items()}
+
+
+def test_personal_data_digests_match_brute_force(spark, data_dir):
+    def spans(text):
+        def luhn(d):
+            return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+        digits = lambda s: re.sub("[^0-9]", "", s)
+        rules = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+                 (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+                 (r"[0-9]([ -]?[0-9])+", lambda s: 14 <= len(digits(s)) <= 19 and luhn(digits(s))),
+                 (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 10 <= len(digits(s)) <= 15)]
+        return sorted((m.start(), k, m.end()) for k, (rule, fits) in enumerate(rules) for m in re.finditer(rule, text) if fits(m[0]))
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, f"{data_dir}/sf0.001", "documents").select("doc_id", "text").collect()}
+    for r in queries.personal_data_spans(spark, f"{data_dir}/sf0.001").collect():
+        want = spans(texts[r.doc_id])
+        text = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in want)
+        assert r.base_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for _, k, _ in want) for kind in range(4)]
+        assert set(text.split(",")) <= set(r.spans.split(","))
 
 
 def test_shards_are_even_and_edits_move_little(spark, outdir):
@@ -98,6 +135,26 @@ def test_shards_are_even_and_edits_move_little(spark, outdir):
     assert rebalanced([0, 0, 0, 0], [5, 5, 5, 5], 2).count(1) == 2
 
 
+def test_shards_of_rows_without_ids_and_of_empty_tables(spark, outdir):
+    docs = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text "), F.col("id")).alias("text"), F.lit(7).alias("before"))
+    found = shard_records(docs, outdir, 4).toPandas()
+    assert set(found.before) == {7} and found.groupby("shard").size().min() > 80
+    assert all(sorted(g) == list(range(len(g))) for _, g in found.groupby("shard").slot)
+    assert shard_records(docs.limit(0), f"{outdir}/empty", 4).count() == 0
+
+
+def test_a_later_run_edits_the_shard_map_of_the_same_tables(spark, sf001, outdir):
+    docs = read_table(spark, sf001, "documents")
+    docs.write.parquet(f"{outdir}/documents.parquet")
+    first = {r.doc_id: r for r in queries.document_shards(spark, outdir).collect()}
+    docs.limit(1).select((F.col("doc_id") * 0 - 1).alias("doc_id"), F.repeat(F.lit("x"), 200_000).alias("text"), "lang", "source", "n_chars").write.mode("append").parquet(f"{outdir}/documents.parquet")
+    second = {r.doc_id: r for r in queries.document_shards(spark, outdir).collect()}
+    assert {r.map_version for r in first.values()} == {0} and {r.map_version for r in second.values()} == {1}
+    assert all(second[i].virtual_slot == r.virtual_slot for i, r in first.items())
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    assert all((r.size, r.text_crc32) == (len(texts[i]) + 16, zlib.crc32(texts[i])) for i, r in first.items())
+
+
 def test_pipeline_stages_keep_columns_and_shrink(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
