@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.parsing import TIMESTAMP_PATTERN, to_double, to_id, to_timestamp_ntz
@@ -32,13 +32,18 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_key(columns: list[str]) -> Column:
+    """32-byte digest of a text row; NULL and empty text stay distinct."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+
+
 def exact_duplicate_count(df: DataFrame) -> DataFrame:
     """rows_in and duplicates_removed (rows_in minus distinct rows), one row.
 
-    Grouping by every column tallies the repeats with a map-side partial
-    aggregate, so a row repeated a billion times collapses before the shuffle.
+    Only 32-byte keys of the rows are shuffled, and a map-side partial aggregate
+    tallies them first, so a row repeated a billion times collapses before.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = df.groupBy(row_key(df.columns).alias("key")).agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_in"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicates_removed"),

@@ -1,10 +1,10 @@
 """Upserting a newer export into a stored cleaned table.
 
-The stored table and the newly cleaned rows are resolved per id with the
+The stored rows and the newly cleaned ones are resolved per id with the
 same rule as a full rebuild (latest year wins, ties by the smallest
 remaining values), so merging exports one at a time gives exactly the table
 that cleaning them together gives, and merging the same export again
-changes nothing.  Each merge writes a new committed table version.
+changes nothing.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators.cleaning import clean, keep_latest_snapshot, project_columns
-from fundscope.schema import FINISHED_STATES
+from fundscope.schema import EXPORT_TABLES, FINISHED_STATES
 from fundscope.session import output_root
+from fundscope.sources.candidates import append_candidates, resolved_projects
 from fundscope.sources.exports import load_export
-from fundscope.sources.versioned import VersionedTable
 
 
 def upsert_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -28,19 +28,9 @@ def clean_export(spark: SparkSession, tables_dir: str, snapshot_year: int) -> Da
     return clean(load_export(spark, tables_dir, snapshot_year, states=FINISHED_STATES))
 
 
-def merge_into(table: VersionedTable, incoming: DataFrame) -> int:
-    """Upsert cleaned rows into the latest version; returns the new version number."""
-    base = table.latest()
-    version = (base or 0) + 1
-    table.write(upsert_latest(table.read(base), incoming), version)
-    return version
-
-
 def merge_new_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Build the table from the older export, merge the newer one, then merge it again."""
-    table = VersionedTable(spark, root or output_root(spark, "merge_new_export"))
-    table.write(clean_export(spark, tables_dir, 2016), (table.latest() or 0) + 1)
-    newer = clean_export(spark, tables_dir, 2018)
-    merge_into(table, newer)
-    merge_into(table, newer)
-    return table.read()
+    """Store the cleaned older export, then merge the newer one into it; returns the merged table."""
+    folder = f"{root or output_root(spark, 'merge_new_export')}/projects"
+    for year in sorted(EXPORT_TABLES):
+        append_candidates(clean_export(spark, tables_dir, year), folder)
+    return resolved_projects(spark, folder)

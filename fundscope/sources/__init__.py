@@ -1 +1 @@
-"""Readers and writers: export tables, landed files, CSV/JSON sinks, catalog and versioned tables."""
+"""Readers and writers: export tables, landed files, CSV/JSON sinks, catalog tables and collected rows."""

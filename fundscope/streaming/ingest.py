@@ -4,11 +4,11 @@ Landed files arrive as rows of (path, modified_at, content).  Each
 micro-batch keeps the export files among them (matched against the
 manifest), decodes and parses them as the batch ETL does, decides the
 aligned-USD backfill per file, cleans and scopes the rows and appends their
-per-id winners to a candidate log, one committed version per batch; the
-table is the log resolved per id.  The stream checkpoint records which
-landed files were read, so each is processed once; a batch re-run after a
-stop rewrites its own version, so the final table is the same whatever the
-arrival order and however often the job was stopped.
+per-id winners to a folder, whose rows are resolved per id when the table is
+read.  The stream checkpoint records which landed files were read, so each is
+processed once; rows that a batch adds again after a stop change nothing, so
+the final table is the same whatever the arrival order and however often the
+job was stopped.
 """
 
 from __future__ import annotations
@@ -18,18 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from fundscope.operators.cleaning import clean
 from fundscope.session import stream_root
 from fundscope.sources import landing
-from fundscope.streaming.log import CandidateLog
+from fundscope.sources.candidates import append_candidates, resolved_projects
 from fundscope.streaming.sources import run_available, table_stream
 
 
-def ingest_batch(log: CandidateLog, manifest: DataFrame):
+def ingest_batch(folder: str, manifest: DataFrame):
     """A foreachBatch function: parse the batch's export files and append their winners."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         found = landing.discover(batch, manifest, require=False)
         if found.limit(1).count() == 0:
             return
         rows, _ = landing.parse_exports(found, backfill=True)
-        log.append(clean(rows.drop("path")), batch_id)
+        append_candidates(clean(rows.drop("path")), folder)
     return ingest
 
 
@@ -39,7 +39,5 @@ def stream_ingest_landing(spark: SparkSession, tables_dir: str, root: str | None
     root = root or stream_root(spark, "stream_ingest_landing")
     files = table_stream(spark, tables_dir, "landing_files", max_files_per_trigger)
     manifest = landing.export_manifest(spark, tables_dir)
-    log = CandidateLog(spark, root)
-    run_available(files, ingest_batch(log, manifest), f"{root}/checkpoint")
-    log.compact()
-    return log.resolved()
+    run_available(files, ingest_batch(f"{root}/projects", manifest), f"{root}/checkpoint")
+    return resolved_projects(spark, f"{root}/projects")

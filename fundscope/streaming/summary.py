@@ -4,8 +4,8 @@ Exact repeats are recognized by a SHA-256 key of the whole text row (year
 included), so the deduplication state holds 32 bytes per distinct in-scope
 row rather than the row itself; a repeat arriving in a later micro-batch is
 not counted again.  The per-year aggregate is kept in the streaming state
-store and checkpointed; each batch writes the complete result as a new
-table version, which a re-run of the batch writes again unchanged.
+store and checkpointed; each batch appends the complete result under its
+number, and readers take the last one.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundscope.operators.cleaning import scope_filter, type_columns
+from fundscope.operators.cleaning import row_key, scope_filter, type_columns
 from fundscope.operators.reports import success_rate
 from fundscope.session import stream_root
-from fundscope.sources.versioned import VersionedTable
 from fundscope.streaming.sources import run_available
 from fundscope.streaming.upsert import backfill_decisions, decided_root, prepared_export_streams
 
@@ -28,17 +27,22 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def row_key(columns: list[str]) -> F.Column:
-    """32-byte digest of the text row; NULL and empty text stay distinct."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
-
-
-def summary_batch(table: VersionedTable):
+def summary_batch(folder: str):
+    """A foreachBatch function appending the complete result as of this batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select("snapshot_year", "rows_after_filters", "success_rate"), batch_id + 1)
+        batch.select(F.lit(batch_id).cast("long").alias("batch_id"), *SUMMARY_SCHEMA.names).write.mode("append").parquet(folder)
     return write
 
 
+def latest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's figures as of the last batch; an empty table before the first."""
+    schema = T.StructType([T.StructField("batch_id", T.LongType()), *SUMMARY_SCHEMA])
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    last = F.max(F.struct("batch_id", "rows_after_filters", "success_rate")).alias("last")
+    return (spark.read.schema(schema).parquet(folder).groupBy("snapshot_year").agg(last)
+            .select("snapshot_year", "last.rows_after_filters", "last.success_rate").orderBy("snapshot_year"))
+
+
 def stream_snapshot_summary(spark: SparkSession, tables_dir: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Both exports streamed; per year the in-scope row count and success rate."""
@@ -49,6 +53,5 @@ def stream_snapshot_summary(spark: SparkSession, tables_dir: str, root: str | No
     scoped = scope_filter(type_columns(keyed)).dropDuplicates(["snapshot_year", "__row_key"])
     counts = scoped.groupBy("snapshot_year").agg(
         F.count(F.lit(1)).alias("rows_after_filters"), success_rate())
-    table = VersionedTable(spark, f"{root}/table", SUMMARY_SCHEMA)
-    run_available(counts, summary_batch(table), f"{root}/checkpoint", output_mode="complete")
-    return table.read().orderBy("snapshot_year")
+    run_available(counts, summary_batch(f"{root}/summary"), f"{root}/checkpoint", output_mode="complete")
+    return latest_summary(spark, f"{root}/summary")

@@ -2,13 +2,10 @@
 
 Rows of both exports arrive as streams in any interleaving.  Each micro-batch
 is typed and scoped and reduced to one candidate per id, which is appended
-to a log as the version numbered after the batch: writing costs the size of
-the batch, never of the table.  The table is the log resolved with the same
-rule as a full rebuild (the per-id winner over all candidates), which gives
-the same rows whatever the arrival order.  A batch run again after a stop
-rewrites its own version, so nothing is lost or counted twice.  After the
-available rows are processed the log is compacted, so later reads resolve
-one compacted version plus the newer batches only.
+to a folder: writing costs the size of the batch, never of the table.  Readers
+resolve the folder's rows with the same rule as a full rebuild (the per-id winner
+over all candidates), which gives the same table whatever the arrival order, also
+when a batch that was stopped adds its rows again.
 
 The aligned-USD backfill is decided per export from the whole export table
 before the stream starts.  Files that arrive later can turn a decision, and
@@ -25,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fundscope.operators.cleaning import project_columns, scope_filter, type_columns
 from fundscope.schema import EXPORT_TABLES
 from fundscope.session import stream_root
+from fundscope.sources.candidates import append_candidates, resolved_projects
 from fundscope.sources.exports import (
     BackfillDecision, apply_backfill, decide_backfill, export_path, prepare_export,
 )
-from fundscope.streaming.log import CandidateLog
 from fundscope.streaming.sources import run_available, table_stream
 
 
@@ -52,13 +49,6 @@ def prepared_export_streams(spark: SparkSession, tables_dir: str, decisions: lis
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
-def upsert_batch(log: CandidateLog):
-    """A foreachBatch function appending each micro-batch's per-id winners to the log."""
-    def append(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-    return append
-
-
 def stream_upsert_exports(spark: SparkSession, tables_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Both exports streamed and upserted by id into the cleaned table; returns the table."""
@@ -66,7 +56,5 @@ def stream_upsert_exports(spark: SparkSession, tables_dir: str, root: str | None
     root = decided_root(root or stream_root(spark, "stream_upsert_exports"), decisions)
     rows = prepared_export_streams(spark, tables_dir, decisions, max_files_per_trigger)
     scoped = project_columns(scope_filter(type_columns(rows)))
-    log = CandidateLog(spark, root)
-    run_available(scoped, upsert_batch(log), f"{root}/checkpoint")
-    log.compact()
-    return log.resolved()
+    run_available(scoped, lambda batch, _: append_candidates(batch, f"{root}/projects"), f"{root}/checkpoint")
+    return resolved_projects(spark, f"{root}/projects")

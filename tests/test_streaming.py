@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundscope.plans import cleaning, etl, merge
 from fundscope.session import STREAMS_KEY
+from fundscope.sources.candidates import append_candidates, resolved_projects
 from fundscope.streaming import ingest, summary, upsert
 from tests.helpers import export_row, frame
 
@@ -51,20 +52,12 @@ def test_late_values_that_turn_the_backfill_are_applied_to_earlier_rows(spark, o
     assert {r.id for r in found.collect()} == {9, 11} and len(os.listdir(f"{root}/stream_upsert_exports")) == 2
 
 
-def test_upsert_batch_rerun_is_idempotent_and_compaction_keeps_rows(spark, sf001, outdir):
-    from fundscope.streaming.log import CandidateLog
-    log = CandidateLog(spark, f"{outdir}/t")
-    rows = cleaning.scoped_rows(spark, sf001)
-    want = cleaning.clean_exports(spark, sf001)
-    step = upsert.upsert_batch(log)
-    step(rows.where(F.col("snapshot_year") == 2016), 0)
-    assert log.compact() == 1
-    step(rows.where(F.col("snapshot_year") == 2018), 1)
-    step(rows.where(F.col("snapshot_year") == 2018), 1)
-    assert log.candidates.committed() == [1, 2]
-    assert same(log.resolved(), want)
-    assert log.compact() == 2 and same(log.resolved(), want)
-    assert len(log._parts()) == 1
+def test_loads_in_any_order_and_repeated_give_the_same_table(spark, sf001, outdir):
+    folder, rows = f"{outdir}/projects", cleaning.scoped_rows(spark, sf001)
+    assert resolved_projects(spark, folder).count() == 0
+    for year in (2018, 2016, 2016):
+        append_candidates(rows.where(F.col("snapshot_year") == year), folder)
+    assert same(resolved_projects(spark, folder), cleaning.clean_exports(spark, sf001))
 
 
 def test_summary_stream_counts_repeats_once(spark, sf001, outdir):
@@ -93,7 +86,8 @@ def test_ingest_stream_equals_etl_whatever_the_order(spark, sf001, outdir):
 
 
 def test_merge_equals_full_rebuild(spark, sf001, outdir):
-    assert same(merge.merge_new_export(spark, sf001, f"{outdir}/m"), cleaning.clean_exports(spark, sf001))
+    for _ in range(2):  # merging the same exports again changes nothing
+        assert same(merge.merge_new_export(spark, sf001, f"{outdir}/m"), cleaning.clean_exports(spark, sf001))
 
 
 def test_upsert_of_one_export_into_the_other_equals_a_rebuild(spark, sf001):
