@@ -15,7 +15,9 @@ tells it apart, and only the survivors are verified bit by bit.
 
 No group sends out its pairs.  A group of any size is cut into blocks, each pair
 of blocks is a task of its own, and each sends only the links that join what is
-not yet joined there.
+not yet joined there.  Tables of buckets and of groups grow with the documents, so
+joins shuffle and sort them (``hint("merge")``) instead of broadcasting them, which
+would collect them in the Spark driver.
 """
 
 from __future__ import annotations
@@ -147,7 +149,7 @@ def link_fingerprints(fps: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     blocks = keyed.groupBy("bucket").count().where("count > 1").select("bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = (keyed.join(blocks, "bucket").select("bucket", "fp", own.alias("own"), every)
+    dealt = (keyed.join(blocks.hint("merge"), "bucket").select("bucket", "fp", own.alias("own"), every)
              .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fp",
                      F.when(F.col("own") == F.col("other"), -1).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side")))
     return (dealt.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "side")
@@ -174,10 +176,10 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", most_bits: int = MOS
     classes = docs.where("fingerprint is not null").groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_col).alias("id"))
     classes = stored(classes, "simhash_dedup")
     parts = connected_components(stored(link_fingerprints(classes.select("fp"), most_bits), "simhash_dedup"))
-    labels = classes.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    labels = classes.join(parts.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = labels.groupBy("component").agg(F.min("id").alias("component_id"))
     key = free_name(docs, "fp_found")
-    groups = labels.select("fp", "component").join(smallest, "component").select(F.col("fp").alias(key), "component_id")
-    return (docs.join(groups, F.col("fingerprint") == F.col(key), "left")
+    groups = labels.select("fp", "component").join(smallest.hint("merge"), "component").select(F.col("fp").alias(key), "component_id")
+    return (docs.join(groups.hint("merge"), F.col("fingerprint") == F.col(key), "left")
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.col("component_id").isNull()))
             .drop(key))

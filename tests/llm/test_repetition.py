@@ -8,10 +8,12 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from fundscope.llm import simhash_dedup
+from fundscope.llm.components import connected_components
 from fundscope.llm.periodic_runs import find_periodic_runs, periodic_runs
-from fundscope.llm.simhash_dedup import simhash_groups, with_fingerprints
+from fundscope.llm.simhash_dedup import link_fingerprints, simhash_groups, with_fingerprints
 from fundscope.llm.spelling import group_spellings, near_words
 
 
@@ -102,6 +104,16 @@ def test_fingerprint_groups_match_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: find(i) for i in range(len(prints))}
 
 
+def test_fingerprint_joins_broadcast_nothing(spark, capsys):
+    fps = spark.range(300).selectExpr("id doc_id", "id * 7 fingerprint")
+    links = link_fingerprints(fps.select(F.col("fingerprint").alias("fp")))
+    for found in (links, connected_components(links), simhash_groups(fps)):
+        assert found.collect()
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprints_are_majorities_of_shingle_hashes(spark):
     texts = ["The one two THREE four\nfive six", "a b", None, "", " \t", "x " * 50, "É é e E"]
     def by_hand(text):
