@@ -1,4 +1,4 @@
-"""Success classifiers on the cleaned campaigns, fitted with Spark MLlib.
+"""Success classifiers on the cleaned campaigns: a logistic regression of Spark MLlib and a random forest.
 
 Both models share one preparation: the model rows, category codes fitted on
 all of them, the seeded hold-out split and, for the linear model,
@@ -14,19 +14,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import (
-    LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.operators.features import (
     CATEGORY_CODE, DEFAULT_FEATURES, ScalerStats, encode_categories, fit_category_encoder,
     fit_scaler, model_input, scaler_stats_frame, train_test_split,
 )
+from fundscope.operators.forest import RandomForest, fit_forest, importances, with_probability
 
 
 @dataclass
@@ -94,36 +92,24 @@ def fit_logistic_regression(data: ModelData, max_iter: int = 1000, c: float = 1.
 
 
 def fit_random_forest(data: ModelData, num_trees: int = 100, max_depth: int = 14,
-                      max_bins: int = 128, seed: int = 42) -> RandomForestClassificationModel:
-    """Bootstrap forest with Gini impurity, one of three features per split.
-
-    Node ids are cached with the training rows (and checkpointed to the
-    shared folder every ten levels), so each level reads only its own rows'
-    statistics instead of walking every tree from the root.
-    """
-    train = _assemble(data.train, list(data.features))
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
-                                maxDepth=max_depth, maxBins=max_bins, impurity="gini",
-                                featureSubsetStrategy="onethird", bootstrap=True,
-                                subsamplingRate=1.0, seed=seed, cacheNodeIds=True,
-                                checkpointInterval=10, maxMemoryInMB=512)
-    return rf.fit(train)
+                      max_bins: int = 128, seed: int = 42) -> RandomForest:
+    """Bootstrap forest with Gini impurity, one of three features per split."""
+    return fit_forest(data.train, data.features, num_trees, max_depth, max_bins, seed)
 
 
-def _scores(predicted: DataFrame) -> DataFrame:
-    p = vector_to_array(F.col("probability"))[1]
+def _scores(predicted: DataFrame, p: Column) -> DataFrame:
     return predicted.select("id", "label", p.alias("probability"),
                             F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
 def logistic_regression_scores(data: ModelData, model: LogisticRegressionModel) -> DataFrame:
     """id, label, probability of class 1 and predicted class for the hold-out rows."""
-    return _scores(model.transform(standardized(data, data.test)))
+    return _scores(model.transform(standardized(data, data.test)), vector_to_array(F.col("probability"))[1])
 
 
-def random_forest_scores(data: ModelData, model: RandomForestClassificationModel) -> DataFrame:
+def random_forest_scores(data: ModelData, model: RandomForest) -> DataFrame:
     """id, label, probability of class 1 (averaged over trees) and class for hold-out rows."""
-    return _scores(model.transform(_assemble(data.test, list(data.features))))
+    return _scores(with_probability(data.test, model), F.col("probability"))
 
 
 def logistic_regression_coefficients(data: ModelData, model: LogisticRegressionModel) -> DataFrame:
@@ -133,9 +119,8 @@ def logistic_regression_coefficients(data: ModelData, model: LogisticRegressionM
     return data.rows.sparkSession.createDataFrame(rows, "term string, coefficient double")
 
 
-def feature_importance(data: ModelData, model: RandomForestClassificationModel) -> DataFrame:
+def feature_importance(data: ModelData, model: RandomForest) -> DataFrame:
     """Gini importance of each feature (non-negative, summing to 1), largest first."""
-    values = model.featureImportances.toArray()
-    rows = [(c, float(v)) for c, v in zip(data.features, values)]
+    rows = list(zip(data.features, importances(model)))
     return (data.rows.sparkSession.createDataFrame(rows, "feature string, importance double")
             .orderBy(F.desc("importance"), F.asc("feature")))

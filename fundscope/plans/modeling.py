@@ -101,6 +101,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     rf = models.fit_random_forest(data)
     out = metrics.binary_metrics(models.logistic_regression_scores(data, lr), "logistic_regression") \
         .unionByName(metrics.binary_metrics(models.random_forest_scores(data, rf), "random_forest"))
+    rf.nodes.unpersist()
     data.rows.unpersist()
     return out
 
