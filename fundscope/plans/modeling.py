@@ -76,7 +76,9 @@ def random_forest_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gini importance of each feature in the random forest, largest first."""
     data = _data(spark, tables_dir)
-    out = models.feature_importance(data, models.fit_random_forest(data))
+    rf = models.fit_random_forest(data)
+    out = models.feature_importance(data, rf)
+    rf.nodes.unpersist()
     data.rows.unpersist()
     return out
 
