@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundscope.operators.forest import count_cells, find_chances, grow_tree, range_bounds
+from fundscope.operators.forest import count_cells, find_chances, fit_forest, grow_tree, range_bounds, with_probability
 
 
 def made_cells(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,3 +46,10 @@ def test_a_deep_tree_gives_each_cell_its_own_share():
     nodes = grow_tree(ranges, counts, np.random.default_rng(1), 60, 2)
     assert find_chances(nodes, ranges) == pytest.approx(counts[1] / counts.sum(axis=0))
     assert nodes["gain"].sum() == pytest.approx(1.0)
+
+
+def test_probabilities_do_not_depend_on_partitions(spark):
+    rows = spark.range(3000).selectExpr("id", "cast(id % 97 as double) a", "cast(id % 11 as double) b", "cast(id % 97 + id % 5 > 50 as double) label")
+    found = [{r.id: r.probability for r in with_probability(df, fit_forest(df, ("a", "b"), 10, 6, 128, 42)).collect()}
+             for df in (rows.coalesce(1), rows.repartition(7))]
+    assert found[0] == found[1] and len(found[0]) == 3000
