@@ -2,165 +2,97 @@
 
 Every run of three lines is hashed, windows that overlap included, and so is
 every run of three phrases, which serve as the lines of text that has long ones
-or breaks them elsewhere.  A phrase ends at a word whose hash is the smallest of
-seven neighbours, so the words alone decide and copies of a passage are cut
-alike wherever they stand.
+or breaks them elsewhere.  From its fourth word on, a phrase ends with a sentence or
+between two words whose adjoining letters are in fixed sets.  So the words alone
+decide, and after a few phrases copies of a passage are cut alike wherever they stand.
 
-The first occurrence of a window anywhere in the corpus stays whole.  The
-windows that repeat it cover their positions, and covered positions that touch
-are merged: three lines, or more than 30 words, go.  So whatever is removed has
-an equal earlier in the corpus.
-
-Hashes are computed with numpy over whole batches; Spark counts them, finds the
-repeated ones and brings the marks back to their documents.
+The first occurrence of a window anywhere in the corpus stays whole.  Lines and
+phrases in windows that repeat it go: three lines, or more than 30 words.  So
+whatever is removed has an equal earlier in the corpus.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
 
-from fundscope.llm.shingles import base_powers, mix, text_slices, word_hashes
 from fundscope.llm.tables import free_name, stored, without
 
 WINDOW = 3
-# A phrase ends at the smallest of this many words on either side.
-REACH = 3
 # Repeated phrases of no more words stay.
 FEW_WORDS = 30
 
+# Texts are cut as their UTF-8 bytes, one character each, so that the last byte
+# of a letter tells letters of every script apart.
+LAST = "[dkluxzDKLUXZ258.?;" + "".join(rf"\x{byte:X}" for byte in range(0x81, 0xC0, 4)) + "]"
+FIRST = "[bcfhmpvBCFHMPV37]"
+# Possessive, as long texts would overflow the stack otherwise.  The rest of a text is its last phrase.
+PHRASE = (rf"\s*+(?:\S+\s++){{3}}+(?:\S+(?<!{LAST})\s++(?!{FIRST})){{0,28}}+\S+\s++"
+          r"|[\x00-\xFF]++")
 
-def passage_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All windows of some texts: their row, place, hash, and first and last (exclusive) word.
 
-    Places are even for lines and odd for phrases; half of a place numbers the
-    window's first line or phrase in its text.  Also returns the words' starts.
-    """
-    words, starts, _ = word_hashes(data, offsets, fold=False)
-    n, rows = len(words), np.searchsorted(starts, offsets)
-    up, down = base_powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(words * up[:n], out=sums[1:])
-    spans = lambda a, b: mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
-
-    ends = np.ones(n, bool)
-    for k in range(1, REACH + 1):
-        ends[k:] &= words[k:] <= words[:-k]
-        ends[:-k] &= words[:-k] <= words[k:]
-    own = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    at = np.arange(n)
-    # Near the ends of a text, words of others would decide.
-    ends &= (at - rows[own] >= REACH) & (rows[own + 1] - at > REACH)
-    breaks = [np.flatnonzero(data == 10), np.flatnonzero(ends) + 1]
-    line_row = np.searchsorted(offsets, breaks[0], "right") - 1
-    found = []
-    for kind, (cuts, row) in enumerate([(np.searchsorted(starts, breaks[0]), line_row), (breaks[1], own[breaks[1] - 1])]):
-        # Each text's first piece starts with the text.
-        first = np.concatenate([rows[:-1], cuts])
-        row = np.concatenate([np.arange(len(rows) - 1), row])
-        order = np.argsort(row, kind="stable")
-        first, row = first[order], row[order]
-        last = np.append(first[1:], n)
-        turn = np.append(row[1:] != row[:-1], True)
-        last[turn] = rows[row[turn] + 1]
-        piece = np.arange(len(row)) - np.searchsorted(row, row)
-        k = np.flatnonzero(row[WINDOW - 1:] == row[:len(row) - WINDOW + 1]) if len(row) >= WINDOW else np.zeros(0, np.int64)
-        k = k[last[k + WINDOW - 1] > first[k]]
-        hashes = np.full(len(k), kind, np.uint64)
-        for step in range(WINDOW):
-            hashes = mix(hashes * np.uint64(31) + spans(first[k + step], last[k + step]))
-        found.append((row[k], 2 * piece[k] + kind, hashes, first[k], last[k + WINDOW - 1]))
-    return (*(np.concatenate(c) for c in zip(*found, strict=True)), starts)
-
-
-def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, data, offsets in text_slices(batch.column(1)):
-            row, place, h, *_ = passage_windows(data, offsets)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + row)), pa.array(place, pa.int32()), pa.array(h.view(np.int64))],
-                                             ["id", "place", "h"])
-
-
-def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ranges that touch or overlap made one, in order."""
-    whole: list[tuple[int, int]] = []
-    for a, b in sorted(ranges):
-        if whole and a <= whole[-1][1]:
-            whole[-1] = whole[-1][0], max(b, whole[-1][1])
-        else:
-            whole.append((a, b))
-    return whole
-
-
-def minus(ranges: list[tuple[int, int]], others: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """What merged ``others`` leave of merged ``ranges``."""
-    left, k = [], 0
-    for a, b in ranges:
-        while k < len(others) and others[k][1] <= a:
-            k += 1
-        j = k
-        while j < len(others) and others[j][0] < b:
-            if others[j][0] > a:
-                left.append((a, others[j][0]))
-            a, j = max(a, others[j][1]), j + 1
-        if a < b:
-            left.append((a, b))
-    return left
-
-
-def without_marked(text: bytes, starts: np.ndarray, phrases: list[list[tuple[int, int]]], lines: list[set[int]]) -> str:
-    """``text``, whose words begin at ``starts``, without the words and lines that repeat.
-
-    ``phrases`` holds the ranges of words that windows cover, and ``lines`` the
-    numbers of lines: first those that come again, then those of first occurrences.
+def _bytes(text: Column) -> Column:
+    return F.decode(text.cast("string").cast("binary"), "ISO-8859-1")
+
+
+def _text(characters: Column) -> Column:
+    return F.encode(characters, "ISO-8859-1").cast("string")
+
+
+def _phrases(characters: Column) -> Column:
+    """The phrases with the white space behind them; joined, they are the text again."""
+    return F.regexp_extract_all(characters, F.lit(PHRASE), F.lit(0))
+
+
+def _windows(pieces: Column, kind: int) -> Column:
+    """A hash of each piece and the two after it; null if they have no words."""
+    def window(piece: Column, k: Column) -> Column:
+        three = [piece, *(F.get(pieces, k + step) for step in range(1, WINDOW))]
+        return F.when(F.trim(F.concat(*three)) != "", F.xxhash64(F.lit(kind), *three))
+    return F.slice(F.transform(pieces, window), 1, F.greatest(F.size(pieces) - (WINDOW - 1), F.lit(0)))
+
+
+def passage_windows(docs: DataFrame) -> DataFrame:
+    """``id``, ``version`` (a digest of the text) and the hashes of all windows of ``lines`` and ``phrases``.
+
+    Lines and phrases count as equal if their words are.
     """
-    gone = minus([r for r in merged(phrases[0]) if r[1] - r[0] > FEW_WORDS], merged(phrases[1]))
-    parts, at = [], 0
-    for a, b in gone:
-        start, end = int(starts[a]), int(starts[b]) if b < len(starts) else len(text)
-        parts += [text[at:start], re.sub(rb"[^\n]+", b"", text[start:end])]
-        at = end
-    before, after = text.split(b"\n"), b"".join([*parts, text[at:]]).split(b"\n")
-    # A line that lost its last word goes too.
-    return b"\n".join([new for k, (old, new) in enumerate(zip(before, after, strict=True))
-                       if k not in lines[0] - lines[1] and (new.strip() or not old.strip())]).decode()
-
-
-def _clean(texts: pa.Array, marks: pa.ListArray) -> pa.Array:
-    """The marked texts without their repeats; null for unmarked ones.  Marks of another text are passed over."""
-    cleaned: list[str | None] = [None] * len(texts)
-    for begin, data, offsets in text_slices(texts):
-        row, place, h, first, last, starts = passage_windows(data, offsets)
-        key = (row << 32) + place
-        order = np.argsort(key)
-        own = marks.slice(begin, len(offsets) - 1)
-        sizes, flat = own.value_lengths().fill_null(0).to_numpy(), own.flatten()
-        if not len(flat):
-            continue
-        column = lambda name: flat.field(name).to_numpy(zero_copy_only=False)
-        wanted = (np.repeat(np.arange(len(sizes)), sizes) << 32) + column("place")
-        at = order[np.minimum(np.searchsorted(key, wanted, sorter=order), len(order) - 1)] if len(order) else order
-        mine = (key[at] == wanted) & (h.view(np.int64)[at] == column("h")) if len(order) else np.zeros(0, bool)
-        ranges: dict[int, tuple] = {}
-        for k, again in zip(at[mine].tolist(), column("again")[mine].tolist(), strict=True) if len(order) else ():
-            phrases, lines = ranges.setdefault(int(row[k]), ([[], []], [set(), set()]))
-            if place[k] % 2:
-                phrases[not again].append((int(first[k]), int(last[k])))
-            else:
-                lines[not again].update(range(place[k] // 2, place[k] // 2 + WINDOW))
-        bounds = np.searchsorted(starts, offsets)
-        for r, (phrases, lines) in ranges.items():
-            a, b = int(offsets[r]), int(offsets[r + 1])
-            word = int(bounds[r])
-            phrases = [[(x - word, y - word) for x, y in side] for side in phrases]
-            cleaned[begin + r] = without_marked(data[a:b].tobytes(), starts[word:bounds[r + 1]] - a, phrases, lines)
-    return pa.array(cleaned, pa.string())
+    even = F.regexp_replace("characters", r"\x20[\x20\x09\x0B-\x0D]+|[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*", " ")
+    flat = F.concat(F.array_join(F.array_remove("lines", ""), " "), F.lit(" "))
+    return (docs.select("id", F.xxhash64("text").alias("version"), _bytes(F.col("text")).alias("characters"))
+            .select("id", "version", F.transform(F.split(even, "\n"), F.trim).alias("lines"))
+            .select("id", "version", "lines", _phrases(flat).alias("phrases"))
+            .select("id", "version", _windows(F.col("lines"), 0).alias("lines"), _windows(F.col("phrases"), 1).alias("phrases")))
+
+
+def _covered(places: Column) -> Column:
+    """The numbers of all pieces in the windows at ``places``."""
+    return F.array_distinct(F.flatten(F.transform(places, lambda k: F.sequence(k, k + (WINDOW - 1)))))
+
+
+def _runs(numbers: Column) -> Column:
+    """First and last of each run of successive numbers in a sorted array."""
+    firsts = F.filter(numbers, lambda n, k: (k == 0) | (F.get(numbers, k - 1) < n - 1))
+    lasts = F.filter(numbers, lambda n, k: (k == F.size(numbers) - 1) | (F.get(numbers, k + 1) > n + 1))
+    return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
+
+
+def _without_phrases(phrases: Column, runs: Column) -> Column:
+    """The joined phrases, with only the line feeds of those in ``runs``."""
+    joined = lambda a, b: F.array_join(F.slice(phrases, a + 1, b - a), "")
+    after = lambda k: F.coalesce(F.try_element_at(runs, k)["last"] + 1, F.lit(0))
+    kept = F.transform(runs, lambda run, k: F.concat(
+        joined(F.when(k == 0, 0).otherwise(F.get(runs, k - 1)["last"] + 1), run["first"]),
+        F.regexp_replace(joined(run["first"], run["last"] + 1), r"[^\n]+", "")))
+    return F.concat(F.array_join(kept, ""), joined(after(F.lit(-1)), F.size(phrases)))
+
+
+def _without_lines(before: Column, after: Column, gone: Column) -> Column:
+    """The lines ``after`` phrases went, without those numbered in ``gone`` and those that lost their last word."""
+    blank = lambda line: ~F.rlike(line, F.lit(r"\S"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), gone)
+    left = F.filter(numbers, lambda k: ~blank(F.get(after, k)) | blank(F.get(before, k)))
+    return F.array_join(F.transform(left, lambda k: F.get(after, k)), "\n")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,25 +109,38 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts count as one document.  Rows with a null id are left alone.
     """
     docs = without(docs, "n_lines", "n_removed_lines")
-    schema = StructType().add("id", docs.schema[id_col].dataType).add("place", IntegerType()).add("h", LongType())
-    found = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-             .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(_all_windows, schema))
-    repeated = stored(found.groupBy("h").count().where("count > 1").select("h"), "line_dedup")
-    hits = stored(found.join(repeated, "h"), "line_dedup")
-    first = hits.groupBy("h").agg(F.min(F.struct("id", "place")).alias("first"))
-    key, marks, left = (free_name(docs, name) for name in ("marked_id", "marks", "left"))
-    marked = (hits.join(first, "h").groupBy(F.col("id").alias(key))
-              .agg(F.collect_set(F.struct("place", "h", (F.struct("id", "place") != F.col("first")).alias("again"))).alias(marks))
+    windows = stored(passage_windows(docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+                                     .select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))), "line_dedup")
+    repeated = stored(windows.select(F.explode(F.concat("lines", "phrases")).alias("h")).where("h is not null")
+                      .groupBy("h").count().where("count > 1").select("h"), "line_dedup")
+    # Places are even for lines and odd for phrases.
+    placed = [windows.select("id", "version", F.posexplode(c).alias("k", "h")).where("h is not null")
+              .select("id", "version", (2 * F.col("k") + kind).alias("place"), "h") for kind, c in enumerate(("lines", "phrases"))]
+    hits = stored(placed[0].unionAll(placed[1]).join(repeated, "h"), "line_dedup")
+    first = hits.groupBy("h").agg(F.min(F.struct("id", "version", "place")).alias("first"))
+    again = F.struct("id", "version", "place") != F.col("first")
+    key, version, marks, characters, phrases, gone, runs, left = (free_name(docs, name) for name in (
+        "marked_id", "marked_version", "marks", "characters", "phrases", "gone", "runs", "left"))
+    marked = (hits.join(first, "h").groupBy(F.col("id").alias(key), F.col("version").alias(version))
+              .agg(F.collect_list(F.struct("place", again.alias("again"))).alias(marks))
               .where(F.exists(marks, lambda m: m["again"])))
 
-    @F.arrow_udf("string")
-    def cleaned(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        return _clean(texts, marks)
+    def pieces(kind: int) -> Column:
+        """The lines or phrases that repeat, but for those in first occurrences."""
+        places = lambda wanted: F.transform(
+            F.filter(marks, lambda m: (m["place"] % 2 == kind) & (m["again"] == wanted)), lambda m: F.shiftright(m["place"], 1))
+        return F.array_sort(F.array_except(_covered(places(True)), _covered(places(False))))
 
+    words = lambda run: F.regexp_count(F.array_join(F.slice(phrases, run["first"] + 1, run["last"] - run["first"] + 1), ""), F.lit(r"\S+"))
     lines = lambda text: F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
-    return (docs.join(marked, docs[id_col] == marked[key], "left")
-            .withColumn(left, cleaned(F.when(F.col(key).isNotNull(), F.col(text_col)), F.col(marks)))
+    return (docs.join(marked, (docs[id_col] == F.col(key)) & (F.xxhash64(docs[text_col].cast("string")) == F.col(version)), "left")
+            .withColumn(characters, F.when(F.col(key).isNotNull(), _bytes(F.col(text_col))))
+            .withColumns({phrases: _phrases(F.col(characters)), gone: pieces(1)})
+            .withColumn(runs, F.filter(_runs(F.col(gone)), lambda run: words(run) > FEW_WORDS))
+            .withColumn(left, _without_phrases(F.col(phrases), F.col(runs)))
+            .withColumns({phrases: F.split(characters, "\n"), runs: F.split(left, "\n"), gone: pieces(0)})
+            .withColumn(left, _text(_without_lines(F.col(phrases), F.col(runs), F.col(gone))))
             .withColumn("n_lines", lines(F.col(text_col)))
             .withColumn("n_removed_lines", F.when(F.col(left).isNull(), 0).when(F.col(left) == "", F.col("n_lines"))
                         .otherwise(F.col("n_lines") - lines(F.col(left))))
-            .withColumn(text_col, F.coalesce(left, text_col)).drop(key, marks, left))
+            .withColumn(text_col, F.coalesce(left, text_col)).drop(key, version, marks, characters, phrases, gone, runs, left))

@@ -143,6 +143,21 @@ def test_repeated_words_inside_long_lines_go(spark):
         assert found[3].count("\n") == 1 and len(found[4].split()) <= 30
 
 
+def test_repeats_go_without_python_workers(spark, capsys):
+    # Made-up words of letters beyond ASCII, broken by other white space in the copy.
+    rng = random.Random(9)
+    own = lambda n: ["".join(rng.choices("абвгдежзиклмнопрстуфхцчшэюя", k=6)) for _ in range(n)]
+    passage, a, b = own(90), own(12), own(12)
+    docs = {1: " ".join(a + passage), 2: " ".join(b) + "  " + "\t ".join(passage), 3: "| " * 50_000}
+    found = remove_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(2))
+    left = {r.doc_id: r.text for r in found.collect()}
+    assert left[1] == docs[1] and left[2].split()[:12] == b and len(left[2].split()) <= 12 + 30
+    assert 0 < len(left[3].split()) < 200
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Python" not in plan and "Arrow" not in plan
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates, exact_duplicates, remove_repeated_lines):
