@@ -96,11 +96,12 @@ def _without_lines(before: Column, after: Column, gone: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the text freed of repeated passages of three lines, or of 50 words and more.
+    """``docs`` with the text freed of repeated passages of three lines, or of about 50 words and more.
 
-    Lines end at line feeds; lines and phrases are compared by their words.  A
-    few words at either end of a repeated run of words can stay, and no run of 30
-    words or fewer goes unless it fills three lines.  "First" is by id, then by
+    Lines end at line feeds; lines and phrases are compared by their words.  Some
+    words at either end of a repeated run of words can stay, a dozen on average, and
+    no run of 30 words or fewer goes unless it fills three lines.  So about one in ten
+    passages of 50 words inside longer lines stays, and one in fifty of 80 words.  "First" is by id, then by
     position.  Added columns, which replace any of the same name: ``n_lines``
     (before) and ``n_removed_lines``.
 
